@@ -30,7 +30,7 @@ def parse_day_first(text: Column | str) -> Column:
     optional white space; ``31/02/2024`` gives NULL.
     """
     t = trim_ws(_col(text))
-    return F.when(t.rlike(_DAY_FIRST), F.try_to_date(t, F.lit("d/M/yyyy")))
+    return F.when(t.rlike(_DAY_FIRST), F.try_to_date(t, "d/M/yyyy"))
 
 
 def parse_day_first_or_epoch(text: Column | str) -> Column:
