@@ -42,7 +42,8 @@ def reassign_cases(assignments: DataFrame, cases: DataFrame, program: str, from_
     """
     table = assignments.filter(F.col("program") == program).select(*ASSIGNMENT_COLUMNS)
     pending = program_cases(cases, program).filter(F.col("state") == PENDING).select(*KEY_COLUMNS)
-    movable = table.filter(F.col("user_id") == from_user).join(pending, KEY_COLUMNS, "left_semi")
+    movable = (table.filter(F.col("user_id") == from_user)
+               .join(pending, KEY_COLUMNS, "left_semi").select(*ASSIGNMENT_COLUMNS))
     if before is not None:
         movable = movable.filter(F.col("recorded_at") <= F.lit(before))
     taken = movable.orderBy(*KEY_COLUMNS, "recorded_at", "state").limit(n)
