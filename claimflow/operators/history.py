@@ -157,9 +157,9 @@ def close_departed(history: DataFrame, rows: DataFrame, product: Product, as_of:
 
 
 def apply_queue_updates(history: DataFrame, changed: DataFrame) -> DataFrame:
-    """History with ``state``/``recorded_at`` of ``changed`` rows (matched on product, seq)."""
-    return update_where(history, changed.select("product", "seq", "recorded_at", "state"),
-                        ["product", "seq"], ["recorded_at", "state"])
+    """History with ``state``/``recorded_at`` of ``changed`` rows (matched on key and seq)."""
+    return update_where(history, changed.select(*PK, "seq", "recorded_at", "state"),
+                        [*PK, "seq"], ["recorded_at", "state"])
 
 
 def park_closed(history: DataFrame, product: str, as_of: dt.datetime) -> DataFrame:
@@ -284,4 +284,5 @@ def advance_last_document(statuses: DataFrame, rows: DataFrame, product: str,
 
 def apply_document_updates(statuses: DataFrame, changed: DataFrame) -> DataFrame:
     """Status history with advanced last-document dates written in."""
-    return update_where(statuses, changed, ["product", "seq"], ["last_document_at", "recorded_at"])
+    return update_where(statuses, changed.select(*PK, "seq", "last_document_at", "recorded_at"),
+                        [*PK, "seq"], ["last_document_at", "recorded_at"])
