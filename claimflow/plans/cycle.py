@@ -23,8 +23,10 @@ queue history and the status history are rebuilt.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +71,15 @@ class Sources:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to the shared checkpoint folder and drop its lineage."""
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` to the shared checkpoint folder and drop its lineage.
+
+    The frame is persisted first so the checkpoint write reads the computed
+    rows instead of computing them a second time.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
 
 
 def run_cycle(spark: SparkSession, rows: DataFrame, state: TrackedState, sources: Sources,
@@ -84,36 +93,41 @@ def run_cycle(spark: SparkSession, rows: DataFrame, state: TrackedState, sources
     rules = PRODUCT_RULES[product]
     apes = product == APE
     st = state.of_product(product)
+    rows = rows.filter(F.col("product") == product).persist(StorageLevel.MEMORY_AND_DISK)
 
     registry, _rejects = history.register_accounts(st.registry, rows, product, actor_id, as_of)
-    registry = _cut(registry)
+    registry = registry.persist(StorageLevel.MEMORY_AND_DISK)
 
-    opened = _cut(history.open_entries(st.queue_history, rows, rules, as_of))
+    # Queue history: open, close, park, reserve, orphans; one cut at the end of
+    # the close step and one at the end of the queue work.
+    opened = history.open_entries(st.queue_history, rows, rules, as_of).persist(
+        StorageLevel.MEMORY_AND_DISK)
     closed = history.close_departed(st.queue_history, rows, rules, as_of, opened=opened)
     qh = _cut(history.apply_queue_updates(st.queue_history.unionByName(opened), closed))
-
-    qh = _cut(qh.unionByName(history.park_closed(qh, product, as_of)))
-    reserve = history.move_to_reserve(registry, qh, sources.accounts, rows, product, as_of,
-                                      by_person_type=apes)
-    qh = _cut(qh.unionByName(reserve))
-    orphans = history.mark_orphans(registry, qh, rows, product, as_of,
-                                   any_history_blocks=not apes)
-    qh = _cut(qh.unionByName(orphans))
+    qh = qh.unionByName(history.park_closed(qh, product, as_of))
+    qh = qh.unionByName(history.move_to_reserve(registry, qh, sources.accounts, rows, product,
+                                                as_of, by_person_type=apes))
+    qh = _cut(qh.unionByName(history.mark_orphans(registry, qh, rows, product, as_of,
+                                                  any_history_blocks=not apes)))
+    opened.unpersist()
 
     registry = history.sync_registry_state(registry, qh, product)
 
+    # Status history: derive and append changes, then advance last-document dates.
     derived = derive_status(registry, st.status_history, sources.accounts, sources.analyses,
                             sources.payments, sources.nf_accounts if not apes else None, product)
     appended = status.load_status(st.status_history, derived, sources.status_codes, product,
                                   as_of, per_analysis=True)
-    sh = _cut(st.status_history.select(*status.STATUS_HISTORY_COLUMNS)
-              .unionByName(appended.select(*status.STATUS_HISTORY_COLUMNS)))
+    sh = (st.status_history.select(*status.STATUS_HISTORY_COLUMNS)
+          .unionByName(appended.select(*status.STATUS_HISTORY_COLUMNS)))
     moved = history.advance_last_document(sh, rows, product, as_of)
     sh = _cut(history.apply_document_updates(sh, moved))
 
-    registry = _cut(history.retire_settled(registry, qh, sh, product))
-    view = current_view(registry, qh, sh, sources.status_codes, product)
-    return TrackedState(registry, qh, sh), view
+    new_registry = _cut(history.retire_settled(registry, qh, sh, product))
+    registry.unpersist()
+    rows.unpersist()
+    view = current_view(new_registry, qh, sh, sources.status_codes, product)
+    return TrackedState(new_registry, qh, sh), view
 
 
 def queue_cycle(spark: SparkSession, root: str, product: str, *,
@@ -162,23 +176,24 @@ class StateStore:
 
 def run_products(spark: SparkSession, rows: DataFrame, state: TrackedState, sources: Sources,
                  as_of: dt.datetime, products=(SOAT, APE)) -> tuple[TrackedState, DataFrame]:
-    """Run the pass for each product and recombine their tables and views."""
-    parts, views = [], []
-    for p in products:
-        nxt, view = run_cycle(spark, rows, state, sources, p, as_of)
-        parts.append(nxt)
-        views.append(view)
-    others = state.registry.filter(~F.col("product").isin(*products))
-    registry = others.select(*history.REGISTRY_COLUMNS)
+    """Run the pass for each product and recombine their tables and views.
+
+    Products share no rows, so their passes are submitted concurrently from
+    separate threads and Spark interleaves their stages.
+    """
+    with ThreadPoolExecutor(max_workers=len(products)) as pool:
+        results = list(pool.map(
+            lambda p: run_cycle(spark, rows, state, sources, p, as_of), products))
+    registry = state.registry.filter(~F.col("product").isin(*products)).select(
+        *history.REGISTRY_COLUMNS)
     qh = state.queue_history.filter(~F.col("product").isin(*products)).select(
         *history.HISTORY_COLUMNS)
     sh = state.status_history.filter(~F.col("product").isin(*products)).select(
         *status.STATUS_HISTORY_COLUMNS)
-    view = views[0]
-    for n, v in zip(parts, views[1:] + [None]):
-        registry = registry.unionByName(n.registry.select(*history.REGISTRY_COLUMNS))
-        qh = qh.unionByName(n.queue_history.select(*history.HISTORY_COLUMNS))
-        sh = sh.unionByName(n.status_history.select(*status.STATUS_HISTORY_COLUMNS))
-        if v is not None:
-            view = view.unionByName(v)
+    view = None
+    for nxt, v in results:
+        registry = registry.unionByName(nxt.registry.select(*history.REGISTRY_COLUMNS))
+        qh = qh.unionByName(nxt.queue_history.select(*history.HISTORY_COLUMNS))
+        sh = sh.unionByName(nxt.status_history.select(*status.STATUS_HISTORY_COLUMNS))
+        view = v if view is None else view.unionByName(v)
     return TrackedState(registry, qh, sh), view

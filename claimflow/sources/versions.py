@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = "version long, path string, rows long"
+LOG_SCHEMA = "version long, path string"
 
 
 class VersionedTable:
@@ -52,7 +52,6 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        entry = self.spark.createDataFrame([(v, path, rows)], LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(v, path)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(f"{self.base}/_log")
         return v
