@@ -55,8 +55,8 @@ def account_trace(keys: DataFrame, accounts: DataFrame, work_queue: DataFrame,
         F.coalesce("statuses", F.array().cast("array<string>")).alias("statuses"))
 
 
-def _lines_of_analyses(lines: DataFrame, analyses: DataFrame) -> DataFrame:
-    an = analyses.select(*KEY_COLUMNS, "analysis_id", "payment_id")
+def _lines_of_analyses(lines: DataFrame, analyses: DataFrame, *extra: str) -> DataFrame:
+    an = analyses.select(*KEY_COLUMNS, "analysis_id", "payment_id", *extra)
     return lines.join(an, [*KEY_COLUMNS, "analysis_id"], "inner")
 
 
@@ -71,8 +71,12 @@ def tariff_payments(lines: DataFrame, analyses: DataFrame, payments: DataFrame,
 
 
 def duplicate_tariffs(lines: DataFrame, analyses: DataFrame,
-                      tariffs: Sequence[str] | None = None) -> DataFrame:
-    """Tariff codes billed more than once within one analysis."""
+                      tariffs: Sequence[str] | None = TRACED_TARIFFS) -> DataFrame:
+    """Tariff codes billed more than once within one analysis (``None``: any code).
+
+    Lines are counted per analysis and code with a partial aggregate, so an
+    analysis with very many lines never gathers them in one task.
+    """
     picked = lines if tariffs is None else lines.filter(F.col("tariff_code").isin(*tariffs))
     return (_lines_of_analyses(picked, analyses)
             .groupBy(*KEY_COLUMNS, "analysis_id", "tariff_code")
@@ -80,10 +84,17 @@ def duplicate_tariffs(lines: DataFrame, analyses: DataFrame,
             .filter(F.col("times") > 1))
 
 
-def disallowed_amount(lines: DataFrame, analyses: DataFrame) -> DataFrame:
-    """Billed (unit price times quantity) and disallowed (billed minus payable) per line."""
-    priced = _lines_of_analyses(lines, analyses)
+def disallowed_amount(lines: DataFrame, analyses: DataFrame,
+                      tariffs: Sequence[str] | None = TRACED_TARIFFS) -> DataFrame:
+    """Billed (unit price times quantity) and disallowed (billed minus payable) per line.
+
+    With the analysis's settlement time.  ``tariffs`` restricts the codes
+    (``None``: every line).  A NULL price, quantity or payable gives NULL.
+    """
+    picked = lines if tariffs is None else lines.filter(F.col("tariff_code").isin(*tariffs))
+    priced = _lines_of_analyses(picked, analyses, "settled_at")
     billed = (F.col("unit_price") * F.col("quantity")).cast("decimal(18,2)")
     return priced.select(*KEY_COLUMNS, "line_id", "analysis_id", "tariff_code",
                          billed.alias("billed"), "payable",
-                         (billed - F.col("payable")).cast("decimal(18,2)").alias("disallowed"))
+                         (billed - F.col("payable")).cast("decimal(18,2)").alias("disallowed"),
+                         "settled_at")

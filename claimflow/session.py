@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: wall-clock timestamps without zone handling,
@@ -34,14 +36,18 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Jobs never invent a machine-local folder: on a
-    cluster every executor must be able to read what another one wrote.
+    checkpoint directory).  On a cluster every executor must be able to read
+    what another one wrote, so an unset folder is an error there.  Only a
+    single-machine ``local`` session, where every task shares one disk, gets a
+    fresh folder of its own when none is configured.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        configured = tempfile.mkdtemp(prefix="claimflow-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")

@@ -4,12 +4,16 @@ Parquet cannot be updated in place, so every change to a tracked table (the
 registry, the histories, the assignments, the current view) is written as a
 whole new version folder ``<base>/v=<n>``.  Only after the data write succeeds
 is the version appended to a small log (``<base>/_log``); readers take the
-highest logged version, so they never see a half-written one, and a job that
-dies mid-write leaves an unlogged folder that the next attempt overwrites.
+highest logged version, so they never see a half-written one.  Each attempt
+writes a folder of its own (the version number plus a random suffix) and never
+replaces an existing folder, so a job that dies mid-write leaves only an
+unlogged folder that no reader looks at.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -35,7 +39,13 @@ class VersionedTable:
         return log.agg(F.max("version")).first()[0]
 
     def path_of(self, version: int) -> str:
-        return f"{self.base}/v={version:06d}"
+        """Folder of a published version, as logged."""
+        log = self._log()
+        hit = None if log is None else (log.filter(F.col("version") == version)
+                                        .agg(F.max("path")).first()[0])
+        if hit is None:
+            raise FileNotFoundError(f"version {version} is not published under {self.base}")
+        return hit
 
     def read(self, version: int | None = None) -> DataFrame:
         """The given version, or the latest published one."""
@@ -47,8 +57,8 @@ class VersionedTable:
     def write_next(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and publish it; returns the version number."""
         v = (self.current_version() or 0) + 1
-        path = self.path_of(v)
-        writer = df.write.mode("overwrite")
+        path = f"{self.base}/v={v:06d}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -6,13 +6,18 @@ late row with an older date changes nothing and any batch split gives the
 same final state.
 
 Each micro-batch emits only the keys it changed (update mode).  The batch's
-rows are written to ``<out>/updates/batch=<id>``; a retried batch overwrites
-its own folder, so output is exactly-once together with the query's
-checkpoint.  The current result is, per key, the row of its latest batch.
+rows are written to a folder of their own attempt,
+``<out>/updates/batch=<id>/attempt=<random>``, and only then is the pair
+``(batch, attempt)`` appended to ``<out>/commits``.  Nothing is overwritten:
+a batch that dies mid-write leaves an uncommitted attempt that readers ignore,
+and a replayed batch (same id, same rows) adds an equal attempt.  The current
+result is, per key, the row of its latest committed batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +29,7 @@ from claimflow.sources.schemas import SCHEMAS
 
 PK = ["product", *KEY_COLUMNS]
 RESULT_COLUMNS = [*PK, "last_document_date", "dated_rows"]
+COMMIT_SCHEMA = "batch long, attempt string"
 
 
 def document_dates(rows: DataFrame) -> DataFrame:
@@ -50,7 +56,11 @@ def start_last_document_stream(spark: SparkSession, source: str, out: str, check
     agg = document_dates(reader.parquet(source))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id:012d}")
+        attempt = f"a{uuid.uuid4().hex}"  # a letter first, so it never reads back as a number
+        (batch.write.mode("errorifexists")
+         .parquet(f"{out}/updates/batch={batch_id}/attempt={attempt}"))
+        commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").json(f"{out}/commits")
 
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
@@ -60,8 +70,12 @@ def start_last_document_stream(spark: SparkSession, source: str, out: str, check
 
 
 def read_last_document_result(spark: SparkSession, out: str) -> DataFrame:
-    """The stream's current result: each key's row from its latest batch."""
-    updates = spark.read.parquet(f"{out}/updates")
+    """The stream's current result: each key's row from its latest committed batch."""
+    # One commit row per finished batch attempt: bounded by the number of batches.
+    commits = (spark.read.schema(COMMIT_SCHEMA).json(f"{out}/commits")
+               .groupBy("batch").agg(F.max("attempt").alias("attempt")))
+    updates = (spark.read.parquet(f"{out}/updates")
+               .join(F.broadcast(commits), ["batch", "attempt"], "left_semi"))
     latest = updates.groupBy(*PK).agg(
         F.max_by(F.struct("last_document_date", "dated_rows"), F.col("batch")).alias("_r"))
     return latest.select(*PK, "_r.last_document_date", "_r.dated_rows")
