@@ -16,34 +16,33 @@ KEY_COLUMNS = ["claim_no", "claim_year", "account_no"]
 # Offset added to an NF claim number to keep it apart from formal claim numbers.
 NF_OFFSET = 10_000_000
 
-_INTEGER = r"^[+-]?[0-9]+$"
-
-
 def trim_ws(col: Column) -> Column:
     """Remove leading and trailing white space (tabs and newlines too)."""
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
-def _part(parts: Column, i: int) -> Column:
-    return trim_ws(F.get(parts, i))
+# A key: three integers separated by "/" or "*", white space around each part
+# allowed; anything after a third separator is ignored.
+_KEY_PATTERN = (r"(?s)^\s*([+-]?[0-9]+)\s*[/*]\s*([+-]?[0-9]+)\s*[/*]\s*([+-]?[0-9]+)"
+                r"\s*(?:[/*].*)?$")
 
 
 def parse_key(text: Column | str) -> Column:
     """Parse key text into a struct ``(claim_no, claim_year, account_no)``.
 
-    The text is trimmed and split on ``/`` or ``*``; the first three parts,
-    trimmed, must be integers that fit their types.  Later parts are ignored
-    (``12/2020*1*R`` gives (12, 2020, 1)).  Anything else gives NULL, so a bad
-    key never stops a job.
+    The text, split on ``/`` or ``*``, must start with three parts that are
+    integers (surrounding white space allowed) fitting their types.  Later
+    parts are ignored (``12/2020*1*R`` gives (12, 2020, 1)).  Anything else
+    gives NULL, so a bad key never stops a job.
+
+    One anchored pattern does the whole check; Spark compiles a constant
+    pattern once per task, so parsing costs three matches per row.
     """
     text = F.col(text) if isinstance(text, str) else text
-    parts = F.split(trim_ws(text), "[/*]")
-    p0, p1, p2 = (_part(parts, i) for i in range(3))
-    shaped = p0.rlike(_INTEGER) & p1.rlike(_INTEGER) & p2.rlike(_INTEGER)
-    claim_no = p0.try_cast("bigint")
-    claim_year = p1.try_cast("int")
-    account_no = p2.try_cast("int")
-    ok = shaped & claim_no.isNotNull() & claim_year.isNotNull() & account_no.isNotNull()
+    claim_no = F.regexp_extract(text, _KEY_PATTERN, 1).try_cast("bigint")
+    claim_year = F.regexp_extract(text, _KEY_PATTERN, 2).try_cast("int")
+    account_no = F.regexp_extract(text, _KEY_PATTERN, 3).try_cast("int")
+    ok = claim_no.isNotNull() & claim_year.isNotNull() & account_no.isNotNull()
     return F.when(ok, F.struct(claim_no.alias("claim_no"),
                                claim_year.alias("claim_year"),
                                account_no.alias("account_no")))
