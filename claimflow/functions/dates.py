@@ -53,6 +53,21 @@ def time_of_day(ts: Column | str) -> Column:
     return F.date_format(_col(ts), "HH:mm:ss")
 
 
+def wall_clock(value: dt.datetime | dt.date) -> Column:
+    """A zone-free timestamp literal (``timestamp_ntz``) holding ``value``'s wall-clock time.
+
+    ``F.lit`` of a Python datetime builds a zoned timestamp whose meaning depends
+    on the process and session time zones; built from its text, the literal
+    means the same instant-free wall-clock time in every session.
+    """
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            raise ValueError("wall-clock times carry no zone")
+    else:
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def today_of(as_of: dt.datetime) -> dt.datetime:
     """Midnight of the run day."""
     return dt.datetime.combine(as_of.date(), dt.time())
@@ -100,11 +115,11 @@ def month_bounds(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
 
 def in_entry_window(entered_at: Column | str, as_of: dt.datetime) -> Column:
     """Entry time from 2000-01-01 to tomorrow 00:00, both inclusive."""
-    return _col(entered_at).between(F.lit(WINDOW_START), F.lit(tomorrow_of(as_of)))
+    return _col(entered_at).between(wall_clock(WINDOW_START), wall_clock(tomorrow_of(as_of)))
 
 
 def within_lookback(entered_at: Column | str, days: int | None, as_of: dt.datetime) -> Column:
     """Entry time on or after ``today - days`` at 00:00; always true without days."""
     if days is None:
         return F.lit(True)
-    return _col(entered_at) >= F.lit(today_of(as_of) - dt.timedelta(days=days))
+    return _col(entered_at) >= wall_clock(today_of(as_of) - dt.timedelta(days=days))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.functions.dates import wall_clock
 from claimflow.functions.keys import KEY_COLUMNS
 from claimflow.operators.reports import PENDING, program_cases, unassigned_cases
 
@@ -28,7 +29,7 @@ def assign_cases(cases: DataFrame, assignments: DataFrame, program: str, user_id
     chosen = unassigned_cases(cases, assignments, program).orderBy(*order).limit(n)
     return chosen.select(F.lit(program).alias("program"), *KEY_COLUMNS,
                          F.lit(user_id).cast("bigint").alias("user_id"),
-                         F.lit(as_of).alias("recorded_at"), F.lit(ACTIVE).alias("state"))
+                         wall_clock(as_of).alias("recorded_at"), F.lit(ACTIVE).alias("state"))
 
 
 def reassign_cases(assignments: DataFrame, cases: DataFrame, program: str, from_user: int,
@@ -45,7 +46,7 @@ def reassign_cases(assignments: DataFrame, cases: DataFrame, program: str, from_
     movable = (table.filter(F.col("user_id") == from_user)
                .join(pending, KEY_COLUMNS, "left_semi").select(*ASSIGNMENT_COLUMNS))
     if before is not None:
-        movable = movable.filter(F.col("recorded_at") <= F.lit(before))
+        movable = movable.filter(F.col("recorded_at") <= wall_clock(before))
     taken = movable.orderBy(*KEY_COLUMNS, "recorded_at", "state").limit(n)
     moved = taken.withColumn("user_id", F.lit(to_user).cast("bigint"))
     return table.exceptAll(taken).unionByName(moved)

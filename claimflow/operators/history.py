@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.dates import today_of
+from claimflow.functions.dates import today_of, wall_clock
 from claimflow.functions.keys import KEY_COLUMNS
 from claimflow.operators.captures import (latest_document_per_key, parse_capture_keys,
                                           scope_snapshot, valid_rows)
@@ -63,12 +63,14 @@ def with_latest_queue(registry: DataFrame, history: DataFrame) -> DataFrame:
 def _queue_row(df: DataFrame, product: str, seq: Column, entered_at, queue_id, state,
                rule_id: str, as_of: dt.datetime) -> DataFrame:
     def lit(v):
-        return v if isinstance(v, Column) else F.lit(v)
+        if isinstance(v, Column):
+            return v
+        return wall_clock(v) if isinstance(v, dt.datetime) else F.lit(v)
     return df.select(
         F.lit(product).alias("product"), *KEY_COLUMNS, seq.cast("bigint").alias("seq"),
         lit(entered_at).cast("timestamp_ntz").alias("entered_at"),
         lit(queue_id).cast("int").alias("queue_id"),
-        F.lit(as_of).alias("recorded_at"), lit(state).cast("int").alias("state"),
+        wall_clock(as_of).alias("recorded_at"), lit(state).cast("int").alias("state"),
         F.lit(rule_id).alias("rule_id"))
 
 
@@ -86,7 +88,7 @@ def register_accounts(registry: DataFrame, rows: DataFrame, product: str, actor_
     seen = parsed.filter(F.col("valid")).select(*KEY_COLUMNS).distinct()
     new = seen.join(current.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti").select(
         F.lit(product).alias("product"), *KEY_COLUMNS,
-        F.lit(actor_id).cast("bigint").alias("actor_id"), F.lit(as_of).alias("recorded_at"),
+        F.lit(actor_id).cast("bigint").alias("actor_id"), wall_clock(as_of).alias("recorded_at"),
         F.lit(TRACKED).alias("state"))
     return current.unionByName(new), rejects
 
@@ -106,7 +108,7 @@ def new_entries(history: DataFrame, entries: DataFrame, product: str,
     numbered = next_sequence(hist, fresh, PK, [F.col("entered_at"), F.col("rule_id")])
     return numbered.select(
         "product", *KEY_COLUMNS, "seq", "entered_at", "queue_id",
-        F.lit(as_of).alias("recorded_at"), "state", "rule_id")
+        wall_clock(as_of).alias("recorded_at"), "state", "rule_id")
 
 
 def open_entries(history: DataFrame, rows: DataFrame, product: Product,
@@ -152,7 +154,7 @@ def close_departed(history: DataFrame, rows: DataFrame, product: Product, as_of:
                 .filter(F.col("_present").isNotNull() | F.col("rule_id").isin(closing_ids))
                 .drop("_present"))
     closed = eligible.join(keep, [*KEY_COLUMNS, "rule_id"], "left_anti")
-    return closed.select(*PK, "seq", "entered_at", "queue_id", F.lit(as_of).alias("recorded_at"),
+    return closed.select(*PK, "seq", "entered_at", "queue_id", wall_clock(as_of).alias("recorded_at"),
                          F.lit(CLOSED).alias("state"), "rule_id").distinct()
 
 
@@ -279,7 +281,7 @@ def advance_last_document(statuses: DataFrame, rows: DataFrame, product: str,
                      & (F.col("new_date") > F.to_date("last_document_at"))))
     return moved.select(*PK, "seq",
                         F.col("new_date").cast("timestamp_ntz").alias("last_document_at"),
-                        F.lit(as_of).alias("recorded_at"))
+                        wall_clock(as_of).alias("recorded_at"))
 
 
 def apply_document_updates(statuses: DataFrame, changed: DataFrame) -> DataFrame:

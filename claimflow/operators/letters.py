@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.dates import tomorrow_of
+from claimflow.functions.dates import tomorrow_of, wall_clock
 from claimflow.functions.keys import KEY_COLUMNS, nf_tracked_claim
 from claimflow.operators.rules import ENTRY_COLUMNS, NF_LETTER_RULE
 
@@ -55,7 +55,7 @@ def nf_queue_entries(letter_tasks: DataFrame, instances: DataFrame, nf_accounts:
                      F.rtrim(F.expr("substring(claim_text, 3)")).alias("_claim_text")))
     inst = (instances
             .filter((_text_eq_key("activity") == activity.lower())
-                    & F.col("executed_at").between(F.lit(WINDOW_START), F.lit(tomorrow)))
+                    & F.col("executed_at").between(wall_clock(WINDOW_START), wall_clock(tomorrow)))
             .select("instance_id", "executed_at"))
     accounts = (nf_accounts
                 .join(nf_claims.select("claim_no", "claim_year", "victim_id"),

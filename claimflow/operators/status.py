@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.dates import EPOCH_TS, days_between
+from claimflow.functions.dates import EPOCH_TS, days_between, wall_clock
 from claimflow.functions.keys import KEY_COLUMNS, is_nf, nf_tracked_claim
 from claimflow.operators.history import LEGAL, MANAGED, PK, RETIRED, of_product
 from claimflow.operators.relational import latest_per_key, lookup_dimension, next_sequence
@@ -182,7 +182,7 @@ def account_status(accounts: DataFrame, analyses: DataFrame, payments: DataFrame
         F.col("filing_at").alias("filed_at"), "last_document_at",
         F.coalesce(F.col("objection"), F.lit("")).alias("objection"),
         F.coalesce(F.col("analysis_id"), F.lit(0).cast("bigint")).alias("analysis_id"),
-        F.coalesce(F.col("paid_at"), F.lit(EPOCH_TS)).alias("paid_at"),
+        F.coalesce(F.col("paid_at"), wall_clock(EPOCH_TS)).alias("paid_at"),
         F.coalesce(F.col("payment_state"), F.lit(0)).alias("payment_state"),
     ).distinct()
 
@@ -198,7 +198,7 @@ def account_status_nf(nf_accounts: DataFrame) -> DataFrame:
         "notice_at", "filed_at", F.col("notice_at").alias("last_document_at"),
         F.coalesce(F.col("objection"), F.lit("")).alias("objection"),
         F.lit(0).cast("bigint").alias("analysis_id"),
-        F.coalesce(F.col("paid_at"), F.lit(EPOCH_TS)).alias("paid_at"),
+        F.coalesce(F.col("paid_at"), wall_clock(EPOCH_TS)).alias("paid_at"),
         F.lit(0).alias("payment_state"))
 
 
@@ -258,5 +258,5 @@ def load_status(statuses: DataFrame, derived: DataFrame, codes: DataFrame, produ
     changed = j.filter(F.col("_had").isNull() | ~same).select("product", *KEY_COLUMNS,
                                                                 *STATUS_VALUE_COLUMNS)
     numbered = next_sequence(hist, changed, PK, [F.col("analysis_id")])
-    return numbered.select(*PK, "seq", *STATUS_VALUE_COLUMNS, F.lit(as_of).alias("recorded_at"),
+    return numbered.select(*PK, "seq", *STATUS_VALUE_COLUMNS, wall_clock(as_of).alias("recorded_at"),
                            F.lit(1).alias("state"))
