@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from claimflow.operators import captures, history, status
 from claimflow.operators.publish import current_view
-from claimflow.operators.rules import PRODUCT_RULES
+from claimflow.operators.rules import NF_LETTER_RULE, PRODUCT_RULES
 from claimflow.plans.defaults import ACTOR_ID, APE, AS_OF, SOAT
 from claimflow.plans.status import derive_status
 from claimflow.session import shared_checkpoint_dir
@@ -63,6 +63,9 @@ class Sources:
     payments: DataFrame
     nf_accounts: DataFrame | None
     status_codes: DataFrame
+    # Rule S22 entries found in the NF letter workflow
+    # (:func:`claimflow.operators.letters.nf_queue_entries`); SOAT only.
+    letter_entries: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, t: Tables) -> "Sources":
@@ -100,9 +103,12 @@ def run_cycle(spark: SparkSession, rows: DataFrame, state: TrackedState, sources
 
     # Queue history: open, close, park, reserve, orphans; one cut at the end of
     # the close step and one at the end of the queue work.
-    opened = history.open_entries(st.queue_history, rows, rules, as_of).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    closed = history.close_departed(st.queue_history, rows, rules, as_of, opened=opened)
+    letters = sources.letter_entries if product == SOAT else None
+    opened = history.open_entries(st.queue_history, rows, rules, as_of,
+                                  extra_entries=letters).persist(StorageLevel.MEMORY_AND_DISK)
+    closed = history.close_departed(
+        st.queue_history, rows, rules, as_of, opened=opened, extra_keep=letters,
+        extra_rules=(NF_LETTER_RULE,) if letters is not None else ())
     qh = _cut(history.apply_queue_updates(st.queue_history.unionByName(opened), closed))
     qh = qh.unionByName(history.park_closed(qh, product, as_of))
     qh = qh.unionByName(history.move_to_reserve(registry, qh, sources.accounts, rows, product,
