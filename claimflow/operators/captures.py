@@ -40,10 +40,21 @@ def scope_snapshot(rows: DataFrame, product: str, as_of: dt.datetime,
 
 
 def parse_capture_keys(rows: DataFrame) -> DataFrame:
-    """Every row with its parsed key (NULL when unreadable) and a ``valid`` flag."""
+    """Every row with its parsed key (NULL when unreadable) and a ``valid`` flag.
+
+    Rows that already carry the parsed key and flag (from an earlier call) are
+    returned as they are, so a capture parsed and persisted once is never
+    parsed again by the steps that read it.
+    """
+    if is_parsed(rows):
+        return rows
     return with_parsed_key(rows, "key_text", valid_col="valid")
 
 
+def is_parsed(rows: DataFrame) -> bool:
+    return all(c in rows.columns for c in (*KEY_COLUMNS, "valid"))
+
+
 def valid_rows(rows: DataFrame) -> DataFrame:
     """Rows whose key parses, with ``claim_no, claim_year, account_no`` added."""
     return parse_capture_keys(rows).filter(F.col("valid")).drop("valid")

@@ -96,7 +96,9 @@ def run_cycle(spark: SparkSession, rows: DataFrame, state: TrackedState, sources
     rules = PRODUCT_RULES[product]
     apes = product == APE
     st = state.of_product(product)
-    rows = rows.filter(F.col("product") == product).persist(StorageLevel.MEMORY_AND_DISK)
+    # Keys are parsed once here; every step below reuses the parsed columns.
+    rows = captures.parse_capture_keys(rows.filter(F.col("product") == product)).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
     registry, _rejects = history.register_accounts(st.registry, rows, product, actor_id, as_of)
     registry = registry.persist(StorageLevel.MEMORY_AND_DISK)
