@@ -175,11 +175,13 @@ class StateStore:
                             self.tables["status_history"].read())
 
     def save(self, state: TrackedState, view: DataFrame | None = None) -> None:
-        self.tables["registry"].write_next(state.registry)
-        self.tables["queue_history"].write_next(state.queue_history)
-        self.tables["status_history"].write_next(state.status_history)
+        """Write the next version of every table; the writes run concurrently."""
+        frames = {"registry": state.registry, "queue_history": state.queue_history,
+                  "status_history": state.status_history}
         if view is not None:
-            self.tables["current_view"].write_next(view)
+            frames["current_view"] = view
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            list(pool.map(lambda item: self.tables[item[0]].write_next(item[1]), frames.items()))
 
 
 def run_products(spark: SparkSession, rows: DataFrame, state: TrackedState, sources: Sources,

@@ -25,6 +25,9 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
+        # The version this object last published, so a writer that reads its own
+        # table back does not reread the log.
+        self._latest: tuple[int, str] | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -33,6 +36,8 @@ class VersionedTable:
             return None
 
     def current_version(self) -> int | None:
+        if self._latest is not None:
+            return self._latest[0]
         log = self._log()
         if log is None:
             return None
@@ -40,6 +45,8 @@ class VersionedTable:
 
     def path_of(self, version: int) -> str:
         """Folder of a published version, as logged."""
+        if self._latest is not None and self._latest[0] == version:
+            return self._latest[1]
         log = self._log()
         hit = None if log is None else (log.filter(F.col("version") == version)
                                         .agg(F.max("path")).first()[0])
@@ -64,4 +71,5 @@ class VersionedTable:
         writer.parquet(path)
         entry = self.spark.createDataFrame([(v, path)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(f"{self.base}/_log")
+        self._latest = (v, path)
         return v
