@@ -174,3 +174,73 @@ def test_classification_equals_row_by_row_rules(spark, request, folder, mode, pr
     expected = brute_force(wq.collect(), product.name, rules_of, keep=(mode == "keep"))
     assert spark_rows == expected
     assert len(expected) > 0
+
+
+# Rules whose entries all close when no capture row meets their keep condition.
+CLOSE_ON_EMPTY = {"A18", "A19", "A22"}
+
+
+def _latest_capture(wq):
+    top = max(r["snapshot_id"] for r in wq)
+    return [r for r in wq if r["snapshot_id"] == top]
+
+
+def brute_force_open(rows, history, product, rules_of):
+    hist = [h for h in history if h["product"] == product]
+    known = {(h["claim_no"], h["claim_year"], h["account_no"], h["rule_id"], h["entered_at"])
+             for h in hist}
+    top = {}
+    for h in hist:
+        k = (h["claim_no"], h["claim_year"], h["account_no"])
+        top[k] = max(top.get(k, 0), h["seq"])
+    fresh = sorted({e for e in brute_force(rows, product, rules_of, keep=False)
+                    if (*e[:3], e[6], e[3]) not in known},
+                   key=lambda e: (e[:3], e[3], e[6]))
+    out, seen = [], {}
+    for c, y, a, at, q, st, rule in fresh:
+        seen[(c, y, a)] = seen.get((c, y, a), 0) + 1
+        out.append((product, c, y, a, top.get((c, y, a), 0) + seen[(c, y, a)], at, q, AS_OF, st, rule))
+    return sorted(out)
+
+
+def brute_force_close(rows, history, product, rules_of):
+    closing = {r.rule_id for r in product.rules if r.closes}
+    hist = [h for h in history if h["product"] == product.name]
+    top = {}
+    for h in hist:
+        k = (h["claim_no"], h["claim_year"], h["account_no"])
+        top[k] = max(top.get(k, 0), h["seq"])
+    keep = {(*e[:3], e[6]) for e in brute_force(rows, product.name, rules_of, keep=True)}
+    present = {k[3] for k in keep}
+    out = set()
+    for h in hist:
+        k = (h["claim_no"], h["claim_year"], h["account_no"])
+        if h["seq"] != top[k] or h["state"] == 0 or h["rule_id"] not in closing:
+            continue
+        if h["rule_id"] not in present and h["rule_id"] not in CLOSE_ON_EMPTY:
+            continue
+        if (*k, h["rule_id"]) not in keep:
+            out.add((product.name, *k, h["seq"], h["entered_at"], h["queue_id"], AS_OF, 0,
+                     h["rule_id"]))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("folder", ["odd", "small"])
+@pytest.mark.parametrize("product, rules_of", [(SOAT_PRODUCT, soat_rules), (APE_PRODUCT, ape_rules)],
+                         ids=["soat", "ape"])
+def test_opened_and_closed_entries_equal_row_by_row_versions(spark, request, folder, product,
+                                                            rules_of):
+    from claimflow.operators.history import close_departed, open_entries
+
+    t = Tables(spark, request.getfixturevalue(folder))
+    rows = _latest_capture(t.work_queue.collect())
+    history = t.queue_history.collect()
+    capture_df = t.work_queue.filter(f"snapshot_id = {rows[0]['snapshot_id']}")
+
+    opened = sorted(tuple(r) for r in open_entries(t.queue_history, capture_df, product,
+                                                   AS_OF).collect())
+    assert opened == brute_force_open(rows, history, product.name, rules_of)
+    closed = sorted(tuple(r) for r in close_departed(t.queue_history, capture_df, product,
+                                                     AS_OF).collect())
+    assert closed == brute_force_close(rows, history, product, rules_of)
+    assert opened or closed
