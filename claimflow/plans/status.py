@@ -272,3 +272,85 @@ LEFT JOIN s ON s.product = t.product AND s.claim_no = t.claim_no AND s.claim_yea
 LEFT JOIN status_codes c ON c.status_id = s.status_id
 WHERE t.product = 'SOAT-SE'
 """
+
+
+def _status_refresh_sql(product: str) -> str:
+    soat = product == SOAT
+    nf_rows = """
+  UNION ALL
+  SELECT n.claim_no + 10000000, n.claim_year, n.account_no, n.status_code, n.notice_at,
+         n.filed_at, n.notice_at, coalesce(n.objection, ''), CAST(0 AS BIGINT),
+         coalesce(n.paid_at, TIMESTAMP '1970-01-01 00:00:00'), 0
+  FROM nf_accounts n
+  WHERE EXISTS (SELECT 1 FROM tracked_accounts t WHERE t.product = 'SOAT-SE'
+                  AND t.claim_no = n.claim_no + 10000000 AND t.claim_year = n.claim_year
+                  AND t.account_no = n.account_no AND t.state NOT IN (2, 3))""" if soat else ""
+    return f"""
+WITH {_effective_cte(soat)},
+r AS (
+  SELECT e.claim_no, e.claim_year, e.account_no, e.status_code, e.objection, e.notice_eff,
+         e.filing, a.analysis_id, d.paid_at, d.state AS payment_state,
+         a.document_at AS c1, e.response_at AS c2, e.n3 AS c3
+  FROM eff e
+  LEFT JOIN account_analyses a USING (claim_no, claim_year, account_no)
+  LEFT JOIN disbursements d ON d.payment_id = a.payment_id
+  WHERE upper(trim(e.claim_state)) = 'A' AND (d.state IS NULL OR d.state <> 7)),
+g AS (
+  SELECT *,
+    date_diff('day', CAST(c1 AS DATE), CAST(paid_at AS DATE)) AS g1,
+    date_diff('day', CAST(c2 AS DATE), CAST(paid_at AS DATE)) AS g2,
+    date_diff('day', CAST(c3 AS DATE), CAST(paid_at AS DATE)) AS g3
+  FROM r),
+due AS (
+  SELECT * FROM tracked_accounts t
+  WHERE t.product = '{product}' AND t.claim_no < 10000000
+    AND (t.state NOT IN (2, 3, 25)
+         OR (t.state IN (2, 3) AND NOT EXISTS (
+               SELECT 1 FROM status_history s WHERE s.product = t.product
+                 AND s.claim_no = t.claim_no AND s.claim_year = t.claim_year
+                 AND s.account_no = t.account_no)))),
+derived (claim_no, claim_year, account_no, status_code, notice_at, filed_at, last_document_at,
+         objection, analysis_id, paid_at, payment_state) AS (
+  SELECT DISTINCT claim_no, claim_year, account_no, status_code, notice_eff, filing,
+    coalesce(
+      CASE WHEN g1 >= 0 AND (g2 IS NULL OR g2 < 0 OR g1 <= g2) AND (g3 IS NULL OR g3 < 0 OR g1 <= g3) THEN c1
+           WHEN g2 >= 0 AND (g3 IS NULL OR g3 < 0 OR g2 <= g3) THEN c2
+           WHEN g3 >= 0 THEN c3 END,
+      notice_eff),
+    coalesce(objection, ''), coalesce(analysis_id, 0),
+    coalesce(paid_at, TIMESTAMP '1970-01-01 00:00:00'), coalesce(payment_state, 0)
+  FROM g
+  WHERE EXISTS (SELECT 1 FROM due WHERE due.claim_no = g.claim_no
+                  AND due.claim_year = g.claim_year AND due.account_no = g.account_no){nf_rows}),
+codes AS (SELECT lower(rtrim(status_code)) AS code, min(status_id) AS status_id
+          FROM status_codes GROUP BY 1),
+d AS (SELECT x.*, c.status_id FROM derived x LEFT JOIN codes c ON c.code = lower(rtrim(x.status_code))),
+hist AS (SELECT * FROM status_history WHERE product = '{product}'),
+changed AS (
+  SELECT d.* FROM d
+  WHERE NOT EXISTS (
+    SELECT 1 FROM hist l
+    WHERE l.claim_no = d.claim_no AND l.claim_year = d.claim_year AND l.account_no = d.account_no
+      AND l.analysis_id = d.analysis_id
+      AND l.seq = (SELECT max(i.seq) FROM hist i WHERE i.claim_no = l.claim_no
+                     AND i.claim_year = l.claim_year AND i.account_no = l.account_no
+                     AND i.analysis_id = l.analysis_id)
+      AND d.status_id IS NOT DISTINCT FROM l.status_id
+      AND d.notice_at IS NOT DISTINCT FROM l.notice_at
+      AND d.filed_at IS NOT DISTINCT FROM l.filed_at
+      AND NOT coalesce(d.last_document_at > l.last_document_at, false)
+      AND d.objection IS NOT DISTINCT FROM l.objection
+      AND d.paid_at IS NOT DISTINCT FROM l.paid_at
+      AND d.payment_state IS NOT DISTINCT FROM l.payment_state))
+SELECT '{product}' AS product, claim_no, claim_year, account_no,
+       coalesce((SELECT max(seq) FROM hist h WHERE h.claim_no = changed.claim_no
+                   AND h.claim_year = changed.claim_year AND h.account_no = changed.account_no), 0)
+         + row_number() OVER (PARTITION BY claim_no, claim_year, account_no ORDER BY analysis_id) AS seq,
+       status_id, notice_at, filed_at, last_document_at, objection, analysis_id, paid_at,
+       payment_state, TIMESTAMP '2024-06-30 06:00:00' AS recorded_at, 1 AS state
+FROM changed
+"""
+
+
+STATUS_REFRESH_SOAT_SQL = _status_refresh_sql(SOAT)
+STATUS_REFRESH_APE_SQL = _status_refresh_sql(APE)

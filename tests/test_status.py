@@ -13,6 +13,8 @@ CASES = [
     (plans.status_refresh_nf, plans.STATUS_REFRESH_NF_SQL),
     (plans.load_nf_status, plans.LOAD_NF_STATUS_SQL),
     (plans.refresh_current_view, plans.REFRESH_CURRENT_VIEW_SQL),
+    (plans.status_refresh_soat, plans.STATUS_REFRESH_SOAT_SQL),
+    (plans.status_refresh_ape, plans.STATUS_REFRESH_APE_SQL),
 ]
 
 
