@@ -6,8 +6,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: wall-clock timestamps without zone handling,
-# adaptive execution for join strategy, partition coalescing and skew splitting.
+# Settings every job relies on: adaptive execution for join strategy, partition
+# coalescing and skew splitting; Arrow transfers; no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +15,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (one row per account) lives in RocksDB off the JVM heap, so it
+    # grows with the number of accounts without growing executor heaps; changelog
+    # checkpointing uploads only what changed in each micro-batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
