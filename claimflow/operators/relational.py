@@ -69,6 +69,24 @@ def lookup_dimension(facts: DataFrame, dim: DataFrame, on: Sequence[str] | str,
     return facts.join(side, on, how)
 
 
+def left_join_present_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``keys``, keeping NULL keys out of the shuffle.
+
+    A row whose key has a NULL part can never match, but a shuffle join still
+    sends every such row to the one task that owns NULL's hash; when NULL is a
+    common value (say, accounts without an invoice) that task holds them all.
+    Those rows skip the join and get NULL for ``right``'s columns instead.
+    """
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    matched = left.filter(present).join(right, list(keys), "left")
+    extra = [F.lit(None).cast(f.dataType).alias(f.name)
+             for f in right.schema.fields if f.name not in keys]
+    unmatched = left.filter(~present).select("*", *extra)
+    return matched.unionByName(unmatched)
+
+
 def fetch_by_keys(source: DataFrame, keys: DataFrame, on: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """Rows of ``source`` whose key is in ``keys`` (duplicates in ``keys`` are harmless)."""
     return source.join(keys.select(*on), list(on), "left_semi")

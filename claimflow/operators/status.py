@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from claimflow.functions.dates import EPOCH_TS, days_between, wall_clock
 from claimflow.functions.keys import KEY_COLUMNS, is_nf, nf_tracked_claim
 from claimflow.operators.history import LEGAL, MANAGED, PK, RETIRED, of_product
-from claimflow.operators.relational import latest_per_key, lookup_dimension, next_sequence
+from claimflow.operators.relational import (latest_per_key, left_join_present_keys,
+                                            lookup_dimension, next_sequence)
 
 # Payment state of a voided disbursement.
 VOID_PAYMENT = 7
@@ -81,9 +82,9 @@ def migrated_filings(accounts: DataFrame) -> DataFrame:
 
 def earliest_migrated_filing(accounts: DataFrame) -> DataFrame:
     """Per account, the earliest filing among migrated twins (same invoice, claimant)."""
-    return (accounts.select(*KEY_COLUMNS, "invoice_no", "claimant_id")
-            .join(migrated_filings(accounts), ["invoice_no", "claimant_id"], "left")
-            .select(*KEY_COLUMNS, "migrated_filed_at"))
+    return left_join_present_keys(accounts.select(*KEY_COLUMNS, "invoice_no", "claimant_id"),
+                                  migrated_filings(accounts), ["invoice_no", "claimant_id"]
+                                  ).select(*KEY_COLUMNS, "migrated_filed_at")
 
 
 def nf_filings(nf_accounts: DataFrame) -> DataFrame:
@@ -94,9 +95,9 @@ def nf_filings(nf_accounts: DataFrame) -> DataFrame:
 
 def earliest_nf_filing(accounts: DataFrame, nf_accounts: DataFrame) -> DataFrame:
     """Per account, the earliest NF filing with the same invoice and notice time."""
-    return (accounts.select(*KEY_COLUMNS, "invoice_no", "notice_at")
-            .join(nf_filings(nf_accounts), ["invoice_no", "notice_at"], "left")
-            .select(*KEY_COLUMNS, "nf_filed_at"))
+    return left_join_present_keys(accounts.select(*KEY_COLUMNS, "invoice_no", "notice_at"),
+                                  nf_filings(nf_accounts), ["invoice_no", "notice_at"]
+                                  ).select(*KEY_COLUMNS, "nf_filed_at")
 
 
 def with_effective_dates(accounts: DataFrame, analyses: DataFrame,
@@ -112,10 +113,13 @@ def with_effective_dates(accounts: DataFrame, analyses: DataFrame,
     * effective notice: the notice when ``n2`` is more than six days earlier.
     * ``n3``: the same tolerance applied to ``n1``; it feeds the last document.
     """
-    acc = (accounts.join(first_analysis(analyses).drop("first_analysis_id"), KEY_COLUMNS, "left")
-           .join(migrated_filings(accounts), ["invoice_no", "claimant_id"], "left"))
+    # Invoice, claimant and notice may be NULL on many accounts; those rows skip the
+    # twin lookups instead of all landing in one shuffle task.
+    acc = left_join_present_keys(
+        accounts.join(first_analysis(analyses).drop("first_analysis_id"), KEY_COLUMNS, "left"),
+        migrated_filings(accounts), ["invoice_no", "claimant_id"])
     if soat and nf_accounts is not None:
-        acc = acc.join(nf_filings(nf_accounts), ["invoice_no", "notice_at"], "left")
+        acc = left_join_present_keys(acc, nf_filings(nf_accounts), ["invoice_no", "notice_at"])
     else:
         acc = acc.withColumn("nf_filed_at", F.lit(None).cast("timestamp_ntz"))
     notice = F.col("notice_at")
