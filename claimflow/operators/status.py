@@ -53,7 +53,8 @@ def account_payments(accounts: DataFrame, analyses: DataFrame, payments: DataFra
     acc = active_accounts(accounts).select(*KEY_COLUMNS, *keep)
     an = analyses.select(*KEY_COLUMNS, "analysis_id", "document_at", "payment_id")
     pay = payments.select("payment_id", "paid_at", F.col("state").alias("payment_state"))
-    return (acc.join(an, KEY_COLUMNS, "left").join(pay, "payment_id", "left")
+    # Unpaid analyses (NULL payment id) skip the payment lookup's shuffle.
+    return (left_join_present_keys(acc.join(an, KEY_COLUMNS, "left"), pay, ["payment_id"])
             .filter(F.col("payment_state").isNull() | (F.col("payment_state") != VOID_PAYMENT))
             .select(*KEY_COLUMNS, *keep, "analysis_id", "document_at", "payment_id", "paid_at",
                     "payment_state"))
