@@ -106,11 +106,18 @@ def queue_listing(rows: DataFrame, product: str, keys: list[str] | None = None)
     listed = rows.filter(F.col("product") == product)
     if keys is not None:
         listed = listed.filter(F.col("key_text").isin(keys))
+    # Queue and role have few values, and one pair may hold a large share of a
+    # capture; the key text and a per-row id break ties, so the range partitioning
+    # of the sort can split such a pair over many tasks.  Order within a
+    # (queue, role) pair is not part of the listing's contract.
     return (listed.select(
         "queue_name", "role", "package", "package_state", "key_text", "status_code",
         F.coalesce(F.col("objection"), F.lit("")).alias("objection"),
-        day_text("entered_at").alias("entered_day"), "last_document_text")
-        .orderBy(F.col("queue_name").asc(), F.col("role").asc_nulls_first()))
+        day_text("entered_at").alias("entered_day"), "last_document_text",
+        F.monotonically_increasing_id().alias("_row"))
+        .orderBy(F.col("queue_name").asc(), F.col("role").asc_nulls_first(),
+                 F.col("key_text").asc(), F.col("_row").asc())
+        .drop("_row"))
 
 
 def last_document_dates(rows: DataFrame) -> DataFrame:

@@ -39,3 +39,9 @@ CASES = [
 def test_queue_job_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+def test_queue_listing_is_ordered_by_queue_then_role_nulls_first(spark, odd):
+    rows = plans.queue_listing(spark, odd).collect()
+    keys = [(r["queue_name"], r["role"] is not None, r["role"] or "") for r in rows]
+    assert len(rows) > 0 and keys == sorted(keys)
