@@ -109,7 +109,7 @@ def queue_listing(rows: DataFrame, product: str, keys: list[str] | None = None)
     # Queue and role have few values, and one pair may hold a large share of a
     # capture; the key text and a per-row id break ties, so the range partitioning
     # of the sort can split such a pair over many tasks.  Order within a
-    # (queue, role) pair is not part of the listing's contract.
+    # (queue, role) pair is left open by the listing.
     return (listed.select(
         "queue_name", "role", "package", "package_state", "key_text", "status_code",
         F.coalesce(F.col("objection"), F.lit("")).alias("objection"),
