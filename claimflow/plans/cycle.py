@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from claimflow.operators import captures, history, status
 from claimflow.operators.publish import current_view
+from claimflow.operators.relational import latest_per_key
 from claimflow.operators.rules import NF_LETTER_RULE, PRODUCT_RULES
 from claimflow.plans.defaults import ACTOR_ID, APE, AS_OF, SOAT
 from claimflow.plans.status import derive_status
@@ -103,8 +104,10 @@ def run_cycle(spark: SparkSession, rows: DataFrame, state: TrackedState, sources
     registry, _rejects = history.register_accounts(st.registry, rows, product, actor_id, as_of)
     registry = registry.persist(StorageLevel.MEMORY_AND_DISK)
 
-    # Queue history: open, close, park, reserve, orphans; one cut at the end of
-    # the close step and one at the end of the queue work.
+    # Queue history: open and close against the whole history, then one window
+    # finds each key's latest row.  Park, reserve and orphan rows are numbered
+    # after that latest row, so every later "latest" is the previous latest rows
+    # plus the rows just added: later steps never re-sort the whole history.
     letters = sources.letter_entries if product == SOAT else None
     opened = history.open_entries(st.queue_history, rows, rules, as_of,
                                   extra_entries=letters).persist(StorageLevel.MEMORY_AND_DISK)
@@ -112,14 +115,20 @@ def run_cycle(spark: SparkSession, rows: DataFrame, state: TrackedState, sources
         st.queue_history, rows, rules, as_of, opened=opened, extra_keep=letters,
         extra_rules=(NF_LETTER_RULE,) if letters is not None else ())
     qh = _cut(history.apply_queue_updates(st.queue_history.unionByName(opened), closed))
-    qh = qh.unionByName(history.park_closed(qh, product, as_of))
-    qh = qh.unionByName(history.move_to_reserve(registry, qh, sources.accounts, rows, product,
-                                                as_of, by_person_type=apes))
-    qh = _cut(qh.unionByName(history.mark_orphans(registry, qh, rows, product, as_of,
-                                                  any_history_blocks=not apes)))
     opened.unpersist()
-
-    registry = history.sync_registry_state(registry, qh, product)
+    base = _cut(history.latest_queue_rows(qh))
+    parked = history.park_closed(base, product, as_of)
+    reserved = history.move_to_reserve(
+        registry, history.latest_queue_rows(base.unionByName(parked)), sources.accounts, rows,
+        product, as_of, by_person_type=apes)
+    added = parked.unionByName(reserved)
+    orphans = history.mark_orphans(registry, qh.unionByName(added), rows, product, as_of,
+                                   any_history_blocks=not apes)
+    added = _cut(added.unionByName(orphans))
+    qh = qh.unionByName(added)
+    latest = _cut(history.latest_queue_rows(base.unionByName(added)))
+
+    registry = history.sync_registry_state(registry, latest, product)
 
     # Status history: derive and append changes, then advance last-document dates.
     derived = derive_status(registry, st.status_history, sources.accounts, sources.analyses,
@@ -130,11 +139,12 @@ def run_cycle(spark: SparkSession, rows: DataFrame, state: TrackedState, sources
           .unionByName(appended.select(*status.STATUS_HISTORY_COLUMNS)))
     moved = history.advance_last_document(sh, rows, product, as_of)
     sh = _cut(history.apply_document_updates(sh, moved))
+    sh_latest = _cut(latest_per_key(sh, history.PK))
 
-    new_registry = _cut(history.retire_settled(registry, qh, sh, product))
+    new_registry = _cut(history.retire_settled(registry, latest, sh_latest, product))
     registry.unpersist()
     rows.unpersist()
-    view = current_view(new_registry, qh, sh, sources.status_codes, product)
+    view = current_view(new_registry, latest, sh_latest, sources.status_codes, product)
     return TrackedState(new_registry, qh, sh), view
 
 

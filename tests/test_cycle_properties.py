@@ -25,9 +25,13 @@ def test_a_repeated_pass_changes_nothing_and_sequences_stay_unique(spark, odd):
                          first.queue_history.cache(), first.status_history.cache())
     second, view = run_products(spark, rows, first, Sources.from_tables(t), AS_OF)
 
+    keys = ["product", "claim_no", "claim_year", "account_no"]
     for state in (first, second):
         qh = state.queue_history
         assert qh.groupBy(*PK_SEQ).count().filter(F.col("count") > 1).count() == 0
+        assert state.registry.groupBy(*keys).count().filter(F.col("count") > 1).count() == 0
+    assert view.groupBy(*keys).count().filter(F.col("count") > 1).count() == 0
+    assert view.count() == second.registry.count()
     assert _rows(second.queue_history, HISTORY_COLUMNS) == _rows(first.queue_history,
                                                                  HISTORY_COLUMNS)
     assert _rows(second.status_history, STATUS_HISTORY_COLUMNS) == _rows(
