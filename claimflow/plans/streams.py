@@ -11,13 +11,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.plans.cycle import Sources, StateStore, TrackedState
+from claimflow.plans.cycle import Sources, TrackedState
 from claimflow.plans.sql_fragments import PARSED_CAPTURES, day_first_date
 from claimflow.session import shared_checkpoint_dir
 from claimflow.sources.tables import Tables
 from claimflow.streaming.last_document import (read_last_document_result,
                                                start_last_document_stream)
-from claimflow.streaming.snapshot_cycle import start_snapshot_cycle_stream
+from claimflow.streaming.snapshot_cycle import read_state, start_snapshot_cycle_stream
 
 
 def job_folder(spark: SparkSession, job: str, root: str) -> str:
@@ -44,7 +44,7 @@ def stream_snapshot_cycle(spark: SparkSession, root: str) -> DataFrame:
                                         f"{base}/checkpoint", initial, Sources.from_tables(t),
                                         file_glob="work_queue*.parquet")
     query.awaitTermination()
-    return StateStore(spark, f"{base}/state").tables["current_view"].read()
+    return read_state(spark, f"{base}/state")[1]
 
 
 # The stream's final result restated as a batch query.

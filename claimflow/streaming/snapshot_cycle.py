@@ -6,20 +6,25 @@ reading every capture whole from the table, so a capture is never split.
 Absence of a key closes its entries, so a partial capture would close
 entries wrongly; reading it whole avoids that.
 
-State (registry, histories, published view) lives in versioned tables under
-a base folder; a capture already applied (at or below the last applied id)
-is skipped, so a replayed batch after a failure changes nothing.
+Products share no rows, so each product keeps its own state (registry,
+histories, published view) in versioned tables under ``<base>/<product>`` and
+works through the captures in its own thread: one product's pass and save
+overlap the other's.  A capture already applied to a product (at or below its
+last applied id) is skipped, and a pass repeated over the same capture changes
+nothing, so a batch replayed after a failure leaves the state as it was.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimflow.plans.cycle import Sources, StateStore, TrackedState, run_products
+from claimflow.plans.cycle import Sources, StateStore, TrackedState, run_cycle
+from claimflow.plans.defaults import APE, SOAT
 from claimflow.sources.schemas import SCHEMAS
 from claimflow.sources.versions import VersionedTable
 
@@ -45,17 +50,42 @@ class CaptureLog:
         self.table.write_next(prior.unionByName(entry))
 
 
+PRODUCTS = (SOAT, APE)
+
+
+def product_folder(base: str, product: str) -> str:
+    return f"{base.rstrip('/')}/{product}"
+
+
 def apply_capture(spark: SparkSession, work_queue: DataFrame, snapshot_id: int,
                   as_of: dt.datetime, store: StateStore, log: CaptureLog,
-                  initial: TrackedState, sources: Sources) -> None:
-    """Apply one whole capture to the stored state and publish the next versions."""
-    state = store.load() if store.initialized() else initial
+                  initial: TrackedState, sources: Sources, product: str) -> None:
+    """Apply one whole capture to a product's stored state and publish the next versions."""
+    state = store.load() if store.initialized() else initial.of_product(product)
     rows = work_queue.filter(F.col("snapshot_id") == F.lit(snapshot_id))
-    nxt, view = run_products(spark, rows, state, sources, as_of)
+    nxt, view = run_cycle(spark, rows, state, sources, product, as_of)
     store.save(nxt, view)
     log.record(snapshot_id, as_of)
 
 
+def read_state(spark: SparkSession, base: str) -> tuple[TrackedState, DataFrame]:
+    """Every product's latest stored state, combined, and the combined published view."""
+    parts = [StateStore(spark, product_folder(base, p)) for p in PRODUCTS]
+    parts = [st for st in parts if st.initialized()]
+    states = [st.load() for st in parts]
+    views = [st.tables["current_view"].read() for st in parts]
+
+    def union(frames):
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    return (TrackedState(union([s.registry for s in states]),
+                         union([s.queue_history for s in states]),
+                         union([s.status_history for s in states])), union(views))
+
+
 def start_snapshot_cycle_stream(spark: SparkSession, capture_source: str, work_queue: DataFrame,
                                 base: str, checkpoint: str, initial: TrackedState,
                                 sources: Sources, run_delay: dt.timedelta = dt.timedelta(minutes=30),
@@ -65,8 +95,8 @@ def start_snapshot_cycle_stream(spark: SparkSession, capture_source: str, work_q
 
     Each capture runs at its capture time plus ``run_delay``.
     """
-    store = StateStore(spark, base)
-    log = CaptureLog(spark, base)
+    stores = {p: StateStore(spark, product_folder(base, p)) for p in PRODUCTS}
+    logs = {p: CaptureLog(spark, product_folder(base, p)) for p in PRODUCTS}
     reader = spark.readStream.schema(SCHEMAS["work_queue"])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -76,12 +106,17 @@ def start_snapshot_cycle_stream(spark: SparkSession, capture_source: str, work_q
         # One row per capture id in the batch: bounded by the captures that arrived.
         caps = (batch.groupBy("snapshot_id").agg(F.max("captured_at").alias("at"))
                 .orderBy("snapshot_id").collect())
-        for row in caps:
-            done = log.last_applied()
-            if done is not None and row["snapshot_id"] <= done:
-                continue
-            apply_capture(spark, work_queue, row["snapshot_id"], row["at"] + run_delay, store,
-                          log, initial, sources)
+
+        def run(product: str) -> None:
+            for row in caps:
+                done = logs[product].last_applied()
+                if done is not None and row["snapshot_id"] <= done:
+                    continue
+                apply_capture(spark, work_queue, row["snapshot_id"], row["at"] + run_delay,
+                              stores[product], logs[product], initial, sources, product)
+
+        with ThreadPoolExecutor(max_workers=len(PRODUCTS)) as pool:
+            list(pool.map(run, PRODUCTS))
 
     writer = (arrivals.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(process))

@@ -59,9 +59,9 @@ def test_capture_stream_with_restart_equals_batch_passes(spark, odd, scratch):
 
     from claimflow.operators.history import HISTORY_COLUMNS, REGISTRY_COLUMNS
     from claimflow.operators.status import STATUS_HISTORY_COLUMNS
-    from claimflow.plans.cycle import Sources, StateStore, TrackedState, run_products
+    from claimflow.plans.cycle import Sources, TrackedState, run_products
     from claimflow.sources.tables import Tables
-    from claimflow.streaming.snapshot_cycle import start_snapshot_cycle_stream
+    from claimflow.streaming.snapshot_cycle import read_state, start_snapshot_cycle_stream
 
     t = Tables(spark, odd)
     ids = sorted(r[0] for r in t.work_queue.select("snapshot_id").distinct().collect())[-2:]
@@ -82,7 +82,7 @@ def test_capture_stream_with_restart_equals_batch_passes(spark, odd, scratch):
         # A new query on the same checkpoint each time: a restart between captures.
         start_snapshot_cycle_stream(spark, src, wq, base, ckpt, initial,
                                     Sources.from_tables(t)).awaitTermination()
-    streamed = StateStore(spark, base).load()
+    streamed, view = read_state(spark, base)
 
     state = initial
     for sid in ids:
@@ -102,3 +102,4 @@ def test_capture_stream_with_restart_equals_batch_passes(spark, odd, scratch):
     assert rows_of(streamed.registry, REGISTRY_COLUMNS) == rows_of(state.registry,
                                                                    REGISTRY_COLUMNS)
     assert streamed.queue_history.count() > t.queue_history.count()
+    assert view.count() == streamed.registry.count()
