@@ -102,3 +102,28 @@ def test_capture_stream_with_restart_equals_batch_passes(spark, odd, scratch):
     assert rows_of(streamed.registry, REGISTRY_COLUMNS) == rows_of(state.registry,
                                                                    REGISTRY_COLUMNS)
     assert streamed.queue_history.count() > t.queue_history.count()
+
+
+def test_writes_never_replace_existing_folders(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from claimflow.sources.export import export_csv
+    from claimflow.sources.versions import VersionedTable
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id int, name string")
+    out = os.path.join(scratch, "report")
+    assert sorted(tuple(r) for r in export_csv(df, out).collect()) == [(1, "a"), (2, None)]
+    with pytest.raises(AnalysisException):
+        export_csv(df, out)
+
+    table = VersionedTable(spark, os.path.join(scratch, "table"))
+    first = table.write_next(df)
+    # A half-written attempt that was never published: readers must not see it.
+    df.write.parquet(os.path.join(scratch, "table", "v=000002-unpublished"))
+    second = table.write_next(df.filter("id = 1"))
+    assert (first, second) == (1, 2)
+    reopened = VersionedTable(spark, os.path.join(scratch, "table"))
+    assert reopened.current_version() == 2
+    assert [tuple(r) for r in reopened.read().collect()] == [(1, "a")]
+    assert sorted(tuple(r) for r in reopened.read(1).collect()) == [(1, "a"), (2, None)]
