@@ -47,19 +47,13 @@ def next_sequence(existing: DataFrame, new_rows: DataFrame, keys: Sequence[str],
             .drop("_max_seq"))
 
 
-_BOUNDED: dict[tuple[int, int], bool] = {}
-
-
 def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most that many + 1).
 
-    The answer is remembered per logical plan, so a dimension reused by every
-    run of a long job is counted once.
+    Counted afresh on every call: a table read from the same path can grow
+    between runs of a long job, and a stale answer would broadcast it.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _BOUNDED:
-        _BOUNDED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _BOUNDED[key]
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def lookup_dimension(facts: DataFrame, dim: DataFrame, on: Sequence[str] | str,
