@@ -45,3 +45,12 @@ def test_queue_listing_is_ordered_by_queue_then_role_nulls_first(spark, odd):
     rows = plans.queue_listing(spark, odd).collect()
     keys = [(r["queue_name"], r["role"] is not None, r["role"] or "") for r in rows]
     assert len(rows) > 0 and keys == sorted(keys)
+
+
+def test_account_trace_of_listed_keys_equals_their_rows_in_the_full_trace(spark, odd):
+    full = plans.account_trace(spark, odd).collect()
+    picked = sorted(full, key=lambda r: (r["claim_no"], r["claim_year"], r["account_no"]))[:3]
+    texts = [f"{r['claim_no']}/{r['claim_year']}*{r['account_no']}" for r in picked]
+    # One made-up unreadable key and one repeat: both must be ignored.
+    got = plans.account_trace(spark, odd, keys=[*texts, "not/a*key x", texts[0]]).collect()
+    assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in picked)
