@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.llm import (
-    packing,
-    quality_rules as rules,
-    repeated_passages as passages,
-    source_mix as mix,
-    near_duplicates as copies,
-    toxicity as toxic,
-)
+from claimflow.llm import fingerprints as prints
+from claimflow.llm import near_duplicates as copies
+from claimflow.llm import language_model, packing, quality_classifier, warc
+from claimflow.llm import quality_rules as rules
+from claimflow.llm import repeated_passages as passages
+from claimflow.llm import source_mix as mix
+from claimflow.llm import toxicity as toxic
 from claimflow.sources.tables import read_table
 
 
@@ -44,3 +43,23 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Measurements, failed rules and verdict of each document."""
     return rules.apply_policy(rules.rule_ledger(read_table(spark, root, "documents")))
+
+
+def web_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The pages, written to web archives and read back."""
+    return warc.archive_pages(read_table(spark, root, "pages"))
+
+
+def fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint, compared with an edited text's and the next document's."""
+    return prints.fingerprint_documents(read_table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is to a model of the corpus."""
+    return language_model.score_documents(read_table(spark, root, "documents"))
+
+
+def quality(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document is of good quality."""
+    return quality_classifier.score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
