@@ -199,7 +199,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
         F.col("class_id").alias("a"), F.col("hub").alias("b")))
 
     clusters = candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    members = saved(docs.select(F.col("doc_id").cast("long"), "text").join(clusters, "doc_id").mapInArrow(
+    # The clusters grow with the corpus, so they are never broadcast.
+    members = saved(docs.select(F.col("doc_id").cast("long"), "text").join(clusters.hint("merge"), "doc_id").mapInArrow(
         _shingle_sets(shingle_words), "doc_id long, cluster long, shingles binary"), "shingles")
     groups = connected_components(_linked(members, percent))
 
@@ -216,4 +217,4 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Rows that repeat a ``doc_id`` count as copies too: one of them stays.
     """
     kept = near_duplicates(docs, **options).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.expr("doc_id <=> kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(kept.hint("merge"), F.expr("doc_id <=> kept_id"), "left_semi").dropDuplicates(["doc_id"])
