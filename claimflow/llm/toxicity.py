@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.llm.storage import saved
 from claimflow.llm.words import hash_runs, hash_words, slices
 
 #: Labelled documents that the model is fitted on, at most; which ones depends on ``doc_id`` alone.
@@ -69,43 +71,43 @@ def feature_matrix(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray,
     return np.divmod(np.unique(owners[known] * len(vocabulary) + columns[known]), len(vocabulary))
 
 
-def _one_of_copies(texts: pa.Array) -> np.ndarray:
-    """Places of the texts without most near-copies, whose rare words would pass as typical.
-
-    Copies share most runs of three words, and so mostly the run with the least hash.
-    """
+def _least_run(texts: pa.Array) -> pa.Array:
+    """The least hash of a run of three words of each text; most near-copies share it."""
     least = []
     for part in slices(pa.record_batch([texts], ["text"])):
         words, bounds = hash_words(part.column("text"), punctuation=True)
         least += [hash_runs(words[a:b], min(3, b - a)).min() if b > a else 0 for a, b in zip(bounds, bounds[1:])]
-    return np.sort(np.unique(np.array(least, np.uint64), return_index=True)[1])
-
-
-def _typical_features(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features that toxic and clean texts hold in clearly different shares, and whether toxic ones do more."""
-    words, counts = np.zeros(0, np.uint64), np.zeros((0, 2))
-    at = 0
-    for part in slices(pa.record_batch([texts], ["text"]), most=1 << 22):
-        own, owners = _features(part.column("text"))
-        order = np.lexsort((owners, own))
-        own, owners = own[order], owners[order]
-        once = np.append(True, (own[1:] != own[:-1]) | (owners[1:] != owners[:-1]))[:len(own)]
-        own, marks = own[once], toxic[at + owners[once]]
-        at += part.num_rows
-        words, inverse = np.unique(np.concatenate([words, own]), return_inverse=True)
-        old, new = inverse[:len(counts)], inverse[len(counts):]
-        merged = np.zeros((len(words), 2))
-        merged[old] = counts
-        for kind in (0, 1):
-            merged[:, kind] += np.bincount(new[marks == kind], minlength=len(words))
-        counts = merged
-    totals = np.bincount(toxic, minlength=2)[:2]
-    missing = totals - counts
-    with np.errstate(divide="ignore", invalid="ignore"):
-        chi = (counts[:, 0] * missing[:, 1] - counts[:, 1] * missing[:, 0]) ** 2 * totals.sum() / (
-            totals.prod() * counts.sum(axis=1) * missing.sum(axis=1))
-    typical = np.nan_to_num(chi) >= TYPICAL
-    return words[typical], counts[typical, 1] * totals[0] > counts[typical, 0] * totals[1]
+    return pa.array(np.array(least, np.uint64).view(np.int64))
+
+
+_least_run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many clean and how many toxic texts have each feature."""
+    for batch in batches:
+        for part in slices(batch):
+            own, owners = _features(part.column("text"))
+            order = np.lexsort((owners, own))
+            own, owners = own[order], owners[order]
+            once = np.append(True, (own[1:] != own[:-1]) | (owners[1:] != owners[:-1]))[:len(own)]
+            own, toxic = own[once], part.column("is_toxic").to_numpy()[owners[once]]
+            features, numbers = np.unique(own, return_inverse=True)
+            toxic = np.bincount(numbers, toxic, len(features)).astype(np.int64)
+            yield pa.record_batch([pa.array(features.view(np.int64)), pa.array(np.bincount(numbers, minlength=len(features)) - toxic),
+                                   pa.array(toxic)], ["feature", "clean", "toxic"])
+
+
+def _typical_features(labelled: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features that toxic and clean texts have in clearly different shares, and whether toxic ones do more."""
+    counts = labelled.mapInArrow(_count_features, "feature long, clean long, toxic long").groupBy("feature").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    rest = f"greatest({clean + toxic} - clean - toxic, 1)"
+    found = counts.where(f"pow(double(clean) * {toxic} - double(toxic) * {clean}, 2) * {clean + toxic} >= "
+                         f"{TYPICAL} * double({clean}) * {toxic} * (clean + toxic) * {rest}").toPandas()
+    features = found["feature"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(features)
+    return features[order], (found["toxic"] * clean > found["clean"] * toxic).to_numpy()[order]
 
 
 def _fit(owners: np.ndarray, columns: np.ndarray, width: int, grades: np.ndarray,
@@ -147,20 +149,32 @@ def fit_severity(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE) ->
     chosen = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select(
         F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int").alias("is_toxic")).orderBy(
         F.xxhash64("labelled_id"), "labelled_id", "is_toxic").limit(sample)
-    table = docs.select("doc_id", "text").join(
-        F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", "is_toxic").toArrow()
-    toxic = table.column("is_toxic").to_numpy().astype(np.int64)
-    if len(np.unique(toxic)) < 2:
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
+    # Near-copies count once; else their rare words would pass as typical.
+    first = Window.partitionBy("least").orderBy("labelled_id", "text")
+    labelled = saved(labelled.withColumn("least", F.arrow_udf(_least_run, "long")("text")).withColumn(
+        "copy", F.row_number().over(first)).where("copy = 1").select("labelled_id", "text", "is_toxic"), "labelled")
+    counts = dict(labelled.groupBy("is_toxic").count().collect())
+    if len(counts) < 2:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES - 1, 30.0))
-    texts = table.column("text").cast(pa.large_string()).combine_chunks()
-    chosen = _one_of_copies(texts)
-    texts, toxic = texts.take(chosen), toxic[chosen]
-    words, bad = _typical_features(texts, toxic)
-    owners, columns = feature_matrix(texts, words)
+    features, bad = _typical_features(labelled, counts[0], counts[1])
+
+    def columns_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                owners, columns = feature_matrix(part.column("text"), features)
+                ends = np.searchsorted(owners, np.arange(part.num_rows + 1))
+                yield pa.record_batch([part.column("labelled_id"), part.column("is_toxic"), pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.array(columns, pa.int32()))], ["labelled_id", "is_toxic", "columns"])
+
+    rows = labelled.mapInArrow(columns_of, "labelled_id long, is_toxic int, columns array<int>").toPandas().sort_values("labelled_id")
+    toxic = rows["is_toxic"].to_numpy()
+    owners = np.repeat(np.arange(len(rows)), rows["columns"].map(len))
+    columns = np.concatenate(rows["columns"].to_list()).astype(np.int64)
     hits = np.bincount(owners, bad[columns], len(toxic))
     limits = np.quantile(hits[toxic == 1], np.arange(1, GRADES - 1) / (GRADES - 1))
     grades = np.where(toxic == 1, 1 + np.searchsorted(limits, hits), 0)
-    return SeverityModel(words, *_fit(owners, columns, len(words), grades))
+    return SeverityModel(features, *_fit(owners, columns, len(features), grades))
 
 
 def assess_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
