@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.quality_rules import measure
+from claimflow.llm.words import mix
 
 #: Labelled and unlabelled documents that the classifiers are fitted on, at most.
 SAMPLE = 20_000
@@ -116,7 +117,8 @@ class QualityModel:
             return pa.array(_sigmoid(self.content.log_odds(content, none) + self.metadata.log_odds(own, names) - self.prior))
 
         run.__annotations__ = {"content": pa.Array, "names": pa.Array, "n_chars": pa.Array, "return": pa.Array}
-        return F.arrow_udf(run, "double")("content", "names", "n_chars")
+        # Marked so that Spark neither moves nor repeats the call.
+        return F.arrow_udf(run, "double").asNondeterministic()("content", "names", "n_chars")
 
 
 def _arrays(content: pa.Array, names: pa.Array, n_chars: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,7 +154,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE) ->
     data = [_arrays(*(t.column(c).combine_chunks() for c in ("content", "names", "n_chars"))) for t in (table, spare)]
     (content, own, names), (spare_content, spare_own, spare_names) = data
     none, spare_none = np.zeros((len(good), 0), np.int64), np.zeros((len(spare_own), 0), np.int64)
-    held = np.arange(len(good)) % 5 == 0
+    held = mix(table.column("doc_id").to_numpy().astype(np.uint64)) % np.uint64(5) == 0
     views = [(content, none, spare_content, spare_none), (own, names, spare_own, spare_names)]
     fitted = [fit_view(n[~held], m[~held], good[~held]) for n, m, _, _ in views]
     for _ in range(ROUNDS):

@@ -49,7 +49,8 @@ class SeverityModel:
                                               fields=list(kind))
 
         run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-        return F.arrow_udf(run, "expected_severity double, toxic_probability double")(text)
+        # Marked so that Spark neither moves nor repeats the call.
+        return F.arrow_udf(run, "expected_severity double, toxic_probability double").asNondeterministic()(text)
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
