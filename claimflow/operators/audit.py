@@ -35,11 +35,10 @@ def account_trace(keys: DataFrame, accounts: DataFrame, work_queue: DataFrame,
     queue ids in history order and status codes in history order."""
     keys = keys.select(*KEY_COLUMNS).distinct()
     acc = accounts.select(*KEY_COLUMNS, "status_code", "filed_at").dropDuplicates(KEY_COLUMNS)
-    # Only the traced keys' capture rows are counted: the semi join drops the rest
-    # before the shuffle, and the count is a partial aggregate, so a key holding a
-    # large share of every capture costs one row per map task.
-    caps = (valid_rows(work_queue.select("key_text")).join(keys, KEY_COLUMNS, "left_semi")
-            .groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("capture_rows")))
+    # Capture rows are counted per key before the join: the count is a partial aggregate, so a
+    # key that holds a large share of every capture costs one row per map task.
+    caps = (valid_rows(work_queue.select("key_text")).groupBy(*KEY_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("capture_rows")).join(keys, KEY_COLUMNS, "left_semi"))
     reg = registry.filter(F.col("product") == product).select(
         *KEY_COLUMNS, F.col("state").alias("registry_state"))
     qh = queue_history.filter(F.col("product") == product).join(keys, KEY_COLUMNS, "left_semi")

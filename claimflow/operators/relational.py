@@ -4,8 +4,8 @@ They are thin compositions of DataFrame operators chosen for how they plan at
 scale: ``rank() == 1`` windows plan as a ``WindowGroupLimit`` that trims each map
 partition before the shuffle (so a key with millions of history rows sends one
 row per partition), key-set membership is a semi or anti join rather than
-``NOT IN`` (which plans a nested-loop join), and small dimensions are broadcast
-only after their size has been checked.
+``NOT IN`` (which plans a nested-loop join), and Spark decides by size which
+dimensions to broadcast.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.keys import KEY_COLUMNS
 
-# Largest dimension (rows) that lookups broadcast; bigger ones take a shuffle join.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], seq: str = "seq") -> DataFrame:
     """Rows holding the highest ``seq`` of their key, ties kept."""
@@ -47,38 +44,28 @@ def next_sequence(existing: DataFrame, new_rows: DataFrame, keys: Sequence[str],
             .drop("_max_seq"))
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most that many + 1).
-
-    Counted afresh on every call: a table read from the same path can grow
-    between runs of a long job, and a stale answer would broadcast it.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup_dimension(facts: DataFrame, dim: DataFrame, on: Sequence[str] | str,
-                     how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join facts to a dimension, broadcasting it only when its size is proven small."""
-    side = F.broadcast(dim) if bounded(dim, max_rows) else dim
-    return facts.join(side, on, how)
+                     how: str = "inner") -> DataFrame:
+    """Join facts to a dimension.  Spark broadcasts it if its size in bytes, which adaptive
+    execution measures, is under the session's threshold."""
+    return facts.join(dim, on, how)
 
 
 def left_join_present_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``left`` left-joined to ``right`` on ``keys``, keeping NULL keys out of the shuffle.
+    """``left`` left-joined to ``right`` on ``keys``, with NULL keys spread over all tasks.
 
-    A row whose key has a NULL part can never match, but a shuffle join still
-    sends every such row to the one task that owns NULL's hash; when NULL is a
-    common value (say, accounts without an invoice) that task holds them all.
-    Those rows skip the join and get NULL for ``right``'s columns instead.
+    A row whose key has a NULL part can never match, but a shuffle join still sends every such
+    row to the one task that owns NULL's hash; when NULL is a common value (say, accounts
+    without an invoice) that task holds them all.  A salt column, 0 for full keys and a hash of
+    the row's account for the others, spreads them, and ``left`` is read once.
     """
-    present = F.lit(True)
+    missing = F.lit(False)
     for k in keys:
-        present = present & F.col(k).isNotNull()
-    matched = left.filter(present).join(right, list(keys), "left")
-    extra = [F.lit(None).cast(f.dataType).alias(f.name)
-             for f in right.schema.fields if f.name not in keys]
-    unmatched = left.filter(~present).select("*", *extra)
-    return matched.unionByName(unmatched)
+        missing = missing | F.col(k).isNull()
+    spread = [k for k in KEY_COLUMNS if k in left.columns] or left.columns
+    salt = F.when(missing, F.pmod(F.xxhash64(*spread), F.lit(1 << 16)) + 1).otherwise(0)
+    salted = left.withColumn("_salt", salt.cast("long"))
+    return salted.join(right.withColumn("_salt", F.lit(0).cast("long")), [*keys, "_salt"], "left").drop("_salt")
 
 
 def fetch_by_keys(source: DataFrame, keys: DataFrame, on: Sequence[str] = KEY_COLUMNS) -> DataFrame:
@@ -132,11 +119,3 @@ def update_where(target: DataFrame, changes: DataFrame, on: Sequence[str],
     for c in columns:
         out = out.withColumn(c, F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)))
     return out.select(*target.columns)
-
-
-def null_safe_equal(cols: Sequence[str], left: str, right: str) -> Column:
-    """All ``cols`` equal between two aliases, NULL equal to NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.plans.cycle import Sources, StateStore, TrackedState
 from claimflow.plans.sql_fragments import PARSED_CAPTURES, day_first_date
 from claimflow.session import shared_checkpoint_dir
-from claimflow.sources.tables import Tables
+from claimflow.sources.tables import Tables, table_path
 from claimflow.streaming.last_document import (read_last_document_result,
                                                start_last_document_stream)
 from claimflow.streaming.snapshot_cycle import start_snapshot_cycle_stream
@@ -26,11 +26,19 @@ def job_folder(spark: SparkSession, job: str, root: str) -> str:
     return f"{shared_checkpoint_dir(spark)}/claimflow/{job}/{digest}"
 
 
+def capture_files(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Folder and name pattern of the capture table's files, be it one file or a folder of parts."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, "work_queue"))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (str(path), "*.parquet") if status.isDirectory() else (root, "work_queue.parquet")
+
+
 def stream_last_document(spark: SparkSession, root: str) -> DataFrame:
     """Greatest last-document date per key over ``work_queue`` read as a stream."""
     base = job_folder(spark, "stream_last_document", root)
-    query = start_last_document_stream(spark, root, f"{base}/out", f"{base}/checkpoint",
-                                       file_glob="work_queue*.parquet")
+    source, pattern = capture_files(spark, root)
+    query = start_last_document_stream(spark, source, f"{base}/out", f"{base}/checkpoint",
+                                       file_glob=pattern)
     query.awaitTermination()
     return read_last_document_result(spark, f"{base}/out")
 
@@ -40,9 +48,10 @@ def stream_snapshot_cycle(spark: SparkSession, root: str) -> DataFrame:
     base = job_folder(spark, "stream_snapshot_cycle", root)
     t = Tables(spark, root)
     initial = TrackedState(t.tracked_accounts, t.queue_history, t.status_history)
-    query = start_snapshot_cycle_stream(spark, root, t.work_queue, f"{base}/state",
+    source, pattern = capture_files(spark, root)
+    query = start_snapshot_cycle_stream(spark, source, t.work_queue, f"{base}/state",
                                         f"{base}/checkpoint", initial, Sources.from_tables(t),
-                                        file_glob="work_queue*.parquet")
+                                        file_glob=pattern)
     query.awaitTermination()
     return StateStore(spark, f"{base}/state").tables["current_view"].read()
 

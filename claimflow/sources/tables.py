@@ -24,6 +24,17 @@ def read_table(spark: SparkSession, root: str, name: str, *, declared: bool = Tr
     return reader.parquet(table_path(root, name))
 
 
+def check_declared_columns(spark: SparkSession, root: str, name: str) -> None:
+    """Raise ``ValueError`` if the stored table lacks a declared column.
+
+    A scan with a declared schema reads a missing column as NULL, which would pass for data.
+    """
+    stored = {column.lower() for column in spark.read.parquet(table_path(root, name)).columns}
+    missing = [field.name for field in SCHEMAS[name].fields if field.name.lower() not in stored]
+    if missing:
+        raise ValueError(f"{name} lacks the declared columns {', '.join(missing)}")
+
+
 class Tables:
     """Lazy accessor for the tables of one extract folder: ``Tables(spark, root).work_queue``."""
 

@@ -1,8 +1,10 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimflow.plans import io, streams
+from claimflow.sources.export import export_csv
 from claimflow.sources.tables import read_table
 from claimflow.streaming.last_document import (document_dates, read_last_document_result,
                                                start_last_document_stream)
@@ -127,3 +129,29 @@ def test_writes_never_replace_existing_folders(spark, scratch):
     assert reopened.current_version() == 2
     assert [tuple(r) for r in reopened.read().collect()] == [(1, "a")]
     assert sorted(tuple(r) for r in reopened.read(1).collect()) == [(1, "a"), (2, None)]
+
+
+def test_export_keeps_quotes_line_breaks_and_empty_text(spark, scratch):
+    rows = [(1, 'a "b", c'), (2, "two\nlines"), (3, ""), (4, None), (5, " x ")]
+    written = export_csv(spark.createDataFrame(rows, "id long, name string"), os.path.join(scratch, "csv"))
+    assert sorted(tuple(r) for r in written.collect()) == sorted(rows, key=lambda r: r[0])
+
+
+def test_export_rejects_unknown_program(spark, odd):
+    with pytest.raises(ValueError, match="unknown program"):
+        io.export_report_csv(spark, odd, program="ambu")
+
+
+def test_ingest_stops_when_a_declared_column_is_missing(spark, odd, scratch):
+    spark.read.parquet(os.path.join(odd, "work_queue.parquet")).drop("entered_at").write.parquet(
+        os.path.join(scratch, "work_queue.parquet"))
+    with pytest.raises(ValueError, match="entered_at"):
+        io.ingest_capture(spark, scratch)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, odd, scratch):
+    rows = read_table(spark, odd, "work_queue")
+    rows.repartition(3).write.parquet(os.path.join(scratch, "work_queue.parquet"))
+    found = streams.stream_last_document(spark, scratch)
+    assert found.exceptAll(document_dates(rows)).count() == 0
+    assert found.count() == document_dates(rows).count()
