@@ -18,7 +18,7 @@ from claimflow.llm.words import hash_words, mix, slices
 #: second sets the mixture weights; its counts are added afterwards.
 FOLDS, UNSEEN, TUNING = 10, 0, 1
 #: Bytes of text whose words are counted, and later looked up, together in one task.
-GROUP_BYTES = 12 << 20
+GROUP_BYTES = 8 << 20
 #: A context's bucket is the number of binary digits of its count, up to this.
 BUCKETS = 24
 #: Steps of likelihood ratios, per power of two, at which held-out tokens are counted.
