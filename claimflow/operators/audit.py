@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.keys import KEY_COLUMNS
@@ -57,15 +57,20 @@ def account_trace(keys: DataFrame, accounts: DataFrame, work_queue: DataFrame,
         F.coalesce("statuses", F.array().cast("array<string>")).alias("statuses"))
 
 
+def _code() -> Column:
+    """Tariff code as it is compared: without trailing spaces."""
+    return F.rtrim(F.col("tariff_code"))
+
+
 def _lines_of_analyses(lines: DataFrame, analyses: DataFrame, *extra: str) -> DataFrame:
     an = analyses.select(*KEY_COLUMNS, "analysis_id", "payment_id", *extra)
-    return lines.join(an, [*KEY_COLUMNS, "analysis_id"], "inner")
+    return lines.join(an, "analysis_id", "inner")
 
 
 def tariff_payments(lines: DataFrame, analyses: DataFrame, payments: DataFrame,
                     tariffs: Sequence[str] = TRACED_TARIFFS) -> DataFrame:
     """Payment amount, date and document of each settlement line with a traced tariff."""
-    traced = _lines_of_analyses(lines.filter(F.col("tariff_code").isin(*tariffs)), analyses)
+    traced = _lines_of_analyses(lines.filter(_code().isin(*tariffs)), analyses)
     pay = payments.select("payment_id", "amount", "paid_at", "document_no")
     return traced.join(pay, "payment_id", "inner").select(
         *KEY_COLUMNS, "line_id", "analysis_id", "tariff_code", "payment_id", "amount", "paid_at",
@@ -79,9 +84,9 @@ def duplicate_tariffs(lines: DataFrame, analyses: DataFrame,
     Lines are counted per analysis and code with a partial aggregate, so an
     analysis with very many lines never gathers them in one task.
     """
-    picked = lines if tariffs is None else lines.filter(F.col("tariff_code").isin(*tariffs))
+    picked = lines if tariffs is None else lines.filter(_code().isin(*tariffs))
     return (_lines_of_analyses(picked, analyses)
-            .groupBy(*KEY_COLUMNS, "analysis_id", "tariff_code")
+            .groupBy(*KEY_COLUMNS, "analysis_id", _code().alias("tariff_code"))
             .agg(F.count(F.lit(1)).alias("times"))
             .filter(F.col("times") > 1))
 
@@ -93,10 +98,36 @@ def disallowed_amount(lines: DataFrame, analyses: DataFrame,
     With the analysis's settlement time.  ``tariffs`` restricts the codes
     (``None``: every line).  A NULL price, quantity or payable gives NULL.
     """
-    picked = lines if tariffs is None else lines.filter(F.col("tariff_code").isin(*tariffs))
+    picked = lines if tariffs is None else lines.filter(_code().isin(*tariffs))
     priced = _lines_of_analyses(picked, analyses, "settled_at")
     billed = (F.col("unit_price") * F.col("quantity")).cast("decimal(18,2)")
     return priced.select(*KEY_COLUMNS, "line_id", "analysis_id", "tariff_code",
                          billed.alias("billed"), "payable",
                          (billed - F.col("payable")).cast("decimal(18,2)").alias("disallowed"),
                          "settled_at")
+
+
+def claimant_billing_audit(lines: DataFrame, analyses: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Lines, repeated lines and amounts per claimant and tariff code.
+
+    Lines are summed per analysis and code before any join, so a claimant that bills a large
+    share of all lines brings one row per analysis and code.  A line with a NULL price, quantity
+    or payable counts as a line but adds to no amount.
+    """
+    billed = F.col("unit_price") * F.col("quantity")
+    complete = billed.isNotNull() & F.col("payable").isNotNull()
+    code = F.upper(_code())
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)")
+
+    per_analysis = lines.groupBy("analysis_id", code.alias("tariff_code")).agg(
+        F.count(F.lit(1)).alias("n"), total(F.when(complete, billed)).alias("b"),
+        total(F.when(complete, F.col("payable"))).alias("p"))
+    owners = accounts.groupBy(*KEY_COLUMNS).agg(F.min("claimant_id").alias("claimant_id"))
+    rows = (per_analysis.join(analyses.select("analysis_id", *KEY_COLUMNS), "analysis_id")
+            .join(owners, KEY_COLUMNS, "left").groupBy("claimant_id", "tariff_code")
+            .agg(F.sum("n").alias("lines"),
+                 F.sum(F.when(F.col("tariff_code").isNotNull(), F.col("n") - 1).otherwise(0)).alias("repeated_lines"),
+                 total(F.col("b")).alias("billed"), total(F.col("p")).alias("payable")))
+    return rows.withColumn("disallowed", (F.col("billed") - F.col("payable")).cast("decimal(38,2)"))

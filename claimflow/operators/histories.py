@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.functions.dates import EPOCH_TS, today_of, wall_clock
 from claimflow.functions.keys import KEY_COLUMNS
+from claimflow.operators.captures import valid_rows
+from claimflow.operators.history import CLOSED, PK, RETIRED, latest_queue_rows
+from claimflow.operators.relational import latest_per_key
+from claimflow.operators.rules import ci
 
 # Rule of the entries that move an account to judicial reserve.
 RESERVE_RULE = "H5"
 STATUS_FIELDS = ("status_id", "notice_at", "filed_at", "last_document_at", "objection",
                  "analysis_id", "paid_at", "payment_state")
+# Width in days of the age groups of unpaid accounts.
+AGE_STEP = 30
 
 
 def _previous(value: Column) -> Column:
@@ -56,3 +65,41 @@ def status_change_log(status_history: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list("fields"))).alias("seen"), F.count(F.lit(1)).alias("changes"))
     in_order = F.filter(F.array(*map(F.lit, STATUS_FIELDS)), lambda name: F.array_contains(F.col("seen"), name))
     return seen.select("product", *KEY_COLUMNS, "day", in_order.alias("changed_fields"), "changes")
+
+
+def unpaid_ageing(registry: DataFrame, queue_history: DataFrame, status_history: DataFrame,
+                  as_of: dt.datetime) -> DataFrame:
+    """Unpaid accounts per product, current queue and age of their last document in steps of 30 days.
+
+    Retired accounts don't count.  The queue is NULL for accounts in none, the age for accounts
+    without a last document.
+    """
+    tracked = registry.filter(F.col("state") != RETIRED).select(*PK).distinct()
+    unpaid = latest_per_key(status_history, PK).filter(
+        F.col("paid_at").isNull() | (F.to_date("paid_at") == F.to_date(wall_clock(EPOCH_TS))))
+    queues = latest_queue_rows(queue_history).filter(F.col("state") != CLOSED)
+    age = F.datediff(F.to_date(wall_clock(today_of(as_of))), F.to_date("last_document_at"))
+    return (tracked.join(unpaid.select(*PK, "last_document_at").distinct(), PK)
+            .join(queues.select(*PK, "queue_id").distinct(), PK, "left")
+            .groupBy("product", "queue_id", (F.floor(age / AGE_STEP) * AGE_STEP).cast("int").alias("age_from"))
+            .agg(F.count(F.lit(1)).alias("accounts"), F.min("last_document_at").alias("oldest_document_at")))
+
+
+def capture_stays(work_queue: DataFrame) -> DataFrame:
+    """Each account's unbroken stays in a queue over successive captures.
+
+    An account's rows are reduced to one per queue and capture before they are put in order, so
+    no account brings more rows to a task than there are captures.
+    """
+    # One row per capture, so a single task can number them.
+    captures = work_queue.select("snapshot_id").distinct().select(
+        "snapshot_id", F.row_number().over(Window.orderBy("snapshot_id")).alias("place"),
+        F.max("snapshot_id").over(Window.partitionBy()).alias("final"))
+    stay = ["product", *KEY_COLUMNS, "queue_name"]
+    seen = (valid_rows(work_queue.select("snapshot_id", "product", "key_text", ci("queue_name").alias("queue_name")))
+            .select(*stay, "snapshot_id").distinct().join(captures, "snapshot_id"))
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*stay).orderBy("place"))
+    return (seen.withColumn("run", run).groupBy(*stay, "run")
+            .agg(F.min("snapshot_id").alias("first_snapshot"), F.max("snapshot_id").alias("last_snapshot"),
+                 F.count(F.lit(1)).alias("captures"), F.max(F.col("snapshot_id") == F.col("final")).alias("ongoing"))
+            .drop("run"))

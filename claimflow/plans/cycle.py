@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +34,13 @@ from claimflow.operators import captures, history, status
 from claimflow.operators.publish import current_view
 from claimflow.operators.relational import latest_per_key
 from claimflow.operators.rules import NF_LETTER_RULE, PRODUCT_RULES
+from claimflow.operators.status import account_status
 from claimflow.plans.defaults import ACTOR_ID, APE, AS_OF, SOAT
+from claimflow.plans.letters import waiting_letters
 from claimflow.plans.status import derive_status
 from claimflow.session import shared_checkpoint_dir
 from claimflow.sources.tables import Tables
-from claimflow.sources.versions import VersionedTable
+from claimflow.sources.versions import VersionedTable, output_folder
 
 
 @dataclass
@@ -67,12 +69,22 @@ class Sources:
     # Rule S22 entries found in the NF letter workflow
     # (:func:`claimflow.operators.letters.nf_queue_entries`); SOAT only.
     letter_entries: DataFrame | None = None
+    # Status feed of all accounts per product, if derived beforehand.
+    status_feeds: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def from_tables(cls, t: Tables) -> "Sources":
         return cls(t.claim_accounts, t.account_analyses, t.disbursements, t.nf_accounts,
                    t.status_codes)
 
+    def with_status_feeds(self, spark: SparkSession, products=(SOAT, APE)) -> "Sources":
+        """These sources with every product's status feed derived once, for many passes over them."""
+        shared_checkpoint_dir(spark)
+        feeds = {p: account_status(self.accounts, self.analyses, self.payments,
+                                   self.nf_accounts if p == SOAT else None, p == SOAT).checkpoint()
+                 for p in products}
+        return replace(self, status_feeds=feeds)
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialize ``df`` to the shared checkpoint folder and drop its lineage.
@@ -132,7 +144,8 @@ def run_cycle(spark: SparkSession, rows: DataFrame, state: TrackedState, sources
 
     # Status history: derive and append changes, then advance last-document dates.
     derived = derive_status(registry, st.status_history, sources.accounts, sources.analyses,
-                            sources.payments, sources.nf_accounts if not apes else None, product)
+                            sources.payments, sources.nf_accounts if not apes else None, product,
+                            sources.status_feeds.get(product))
     appended = status.load_status(st.status_history, derived, sources.status_codes, product,
                                   as_of, per_analysis=True)
     sh = (st.status_history.select(*status.STATUS_HISTORY_COLUMNS)
@@ -149,13 +162,19 @@ def run_cycle(spark: SparkSession, rows: DataFrame, state: TrackedState, sources
 
 
 def queue_cycle(spark: SparkSession, root: str, product: str, *,
-                snapshot_id: int | None = None, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """One pass over the latest capture of the extract folder; returns the published view."""
+                snapshot_id: int | None = None, as_of: dt.datetime = AS_OF,
+                out: str | None = None) -> DataFrame:
+    """One pass over the latest capture of the extract folder; returns the published view.
+
+    The product's next registry, histories and view are written under ``out``.
+    """
     t = Tables(spark, root)
     rows = captures.capture(t.work_queue, snapshot_id)
     state = TrackedState(t.tracked_accounts, t.queue_history, t.status_history)
-    _next, view = run_cycle(spark, rows, state, Sources.from_tables(t), product, as_of)
-    return view
+    sources = replace(Sources.from_tables(t), letter_entries=waiting_letters(t, as_of))
+    store = StateStore(spark, output_folder(spark, "queue_cycle", root, out))
+    store.save(*run_cycle(spark, rows, state, sources, product, as_of))
+    return store.tables["current_view"].read()
 
 
 def queue_cycle_soat(spark: SparkSession, root: str, **kw) -> DataFrame:

@@ -1,8 +1,8 @@
 """Capture, registry and queue-history jobs: each takes ``(spark, root)``.
 
-Jobs that produce "the next version" of a table return it as a DataFrame;
-:mod:`claimflow.sources.versions` writes versions, and the daily cycle
-(:mod:`claimflow.plans.cycle`) chains them.  The ``*_SQL`` constants restate
+Jobs that change a table write its next version under ``out`` (by default a new folder in the
+shared location) and return the changed rows; the daily cycle (:mod:`claimflow.plans.cycle`)
+chains these steps.  The ``*_SQL`` constants restate
 fixed-output jobs as standalone SQL over tables registered under their names.
 """
 
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from claimflow.functions.keys import KEY_COLUMNS, format_key, parse_key
 from claimflow.operators import captures, history, paging
 from claimflow.operators.audit import account_trace as trace_accounts
-from claimflow.operators.rules import APE_PRODUCT, SOAT_PRODUCT, classify
+from claimflow.operators.rules import APE_PRODUCT, NF_LETTER_RULE, SOAT_PRODUCT, classify
 from claimflow.plans.defaults import ACTOR_ID, APE, AS_OF, SOAT
+from claimflow.plans.letters import waiting_letters
 from claimflow.plans.sql_fragments import LATEST_CAPTURE, PARSED_CAPTURES, day_first_date, latest_rows
 from claimflow.sources.tables import Tables
+from claimflow.sources.versions import output_folder, publish_changes, publish_table
 
 PK = history.PK
 
@@ -28,11 +30,27 @@ def _capture(t: Tables, snapshot_id: int | None) -> DataFrame:
     return captures.capture(t.work_queue, snapshot_id)
 
 
-def parse_snapshot_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Every capture row with its parsed key and a validity flag."""
-    wq = Tables(spark, root).work_queue
-    return captures.parse_capture_keys(wq).select(
-        "snapshot_id", "product", "key_text", *KEY_COLUMNS, "valid")
+def _append(t: Tables, job: str, rows: DataFrame, out: str | None) -> DataFrame:
+    """Publish the queue history with ``rows`` appended; returns the rows."""
+    return publish_changes(t.spark, job, t.root, rows,
+                           lambda new: t.queue_history.unionByName(new), out)
+
+
+def _next_registry(t: Tables, job: str, registry: DataFrame, product: str, out: str | None) -> DataFrame:
+    """Publish the registry with the product's rows replaced by ``registry``; returns those rows."""
+    others = t.tracked_accounts.filter(F.col("product") != product).select(*history.REGISTRY_COLUMNS)
+    return history.of_product(publish_table(t.spark, job, t.root, registry.unionByName(others), out), product)
+
+
+def parse_snapshot_keys(spark: SparkSession, root: str, *, out: str | None = None) -> DataFrame:
+    """Every capture row with its parsed key and a validity flag.
+
+    Rows whose key cannot be read are also written whole to ``<out>/quarantine``.
+    """
+    parsed = captures.parse_capture_keys(Tables(spark, root).work_queue)
+    out = output_folder(spark, "parse_snapshot_keys", root, out)
+    parsed.filter(~F.col("valid")).drop("valid", *KEY_COLUMNS).write.parquet(f"{out}/quarantine")
+    return parsed.select("snapshot_id", "product", "key_text", *KEY_COLUMNS, "valid")
 
 
 def distinct_snapshot_keys(spark: SparkSession, root: str, *,
@@ -130,60 +148,75 @@ def capture_queue_moves(spark: SparkSession, root: str, *, product: str = SOAT,
 
 def register_new_accounts(spark: SparkSession, root: str, *, product: str = SOAT,
                           snapshot_id: int | None = None, as_of: dt.datetime = AS_OF,
-                          actor_id: int = ACTOR_ID) -> DataFrame:
-    """Next registry of a product with the capture's unseen keys added."""
+                          actor_id: int = ACTOR_ID, out: str | None = None) -> DataFrame:
+    """Next registry of a product with the capture's unseen keys added.
+
+    Capture rows whose key cannot be read are written to ``<out>/rejects``.
+    """
     t = Tables(spark, root)
-    nxt, _rejects = history.register_accounts(t.tracked_accounts, _capture(t, snapshot_id),
-                                              product, actor_id, as_of)
-    return nxt
+    out = output_folder(spark, "register_new_accounts", root, out)
+    registry, rejects = history.register_accounts(t.tracked_accounts, _capture(t, snapshot_id),
+                                                  product, actor_id, as_of)
+    rejects.write.parquet(f"{out}/rejects")
+    return _next_registry(t, "register_new_accounts", registry, product, f"{out}/registry")
 
 
 def park_closed_entries(spark: SparkSession, root: str, *, product: str = SOAT,
-                        as_of: dt.datetime = AS_OF) -> DataFrame:
+                        as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """"No queue" rows for keys whose latest entry is closed."""
-    return history.park_closed(Tables(spark, root).queue_history, product, as_of)
+    t = Tables(spark, root)
+    rows = history.park_closed(t.queue_history, product, as_of)
+    return _append(t, "park_closed_entries", rows, out)
 
 
 def seed_history(spark: SparkSession, root: str, *, product: str = SOAT,
-                 as_of: dt.datetime = AS_OF) -> DataFrame:
+                 as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """Placeholder rows for tracked keys with no queue history."""
     t = Tables(spark, root)
-    return history.seed_history(t.tracked_accounts, t.queue_history, product, as_of)
+    rows = history.seed_history(t.tracked_accounts, t.queue_history, product, as_of)
+    return _append(t, "seed_history", rows, out)
 
 
-def sync_registry_state(spark: SparkSession, root: str, *, product: str = SOAT) -> DataFrame:
+def sync_registry_state(spark: SparkSession, root: str, *, product: str = SOAT, out: str | None = None) -> DataFrame:
     """Next registry with states following each key's latest queue."""
     t = Tables(spark, root)
-    return history.sync_registry_state(t.tracked_accounts, t.queue_history, product)
+    registry = history.sync_registry_state(t.tracked_accounts, t.queue_history, product)
+    return _next_registry(t, "sync_registry_state", registry, product, out)
 
 
-def retire_settled(spark: SparkSession, root: str, *, product: str = SOAT) -> DataFrame:
+def retire_settled(spark: SparkSession, root: str, *, product: str = SOAT, out: str | None = None) -> DataFrame:
     """Next registry with settled accounts in no queue retired."""
     t = Tables(spark, root)
-    return history.retire_settled(t.tracked_accounts, t.queue_history, t.status_history, product)
+    registry = history.retire_settled(t.tracked_accounts, t.queue_history, t.status_history, product)
+    return _next_registry(t, "retire_settled", registry, product, out)
 
 
 def advance_last_document(spark: SparkSession, root: str, *, product: str = SOAT,
-                          snapshot_id: int | None = None, as_of: dt.datetime = AS_OF) -> DataFrame:
+                          snapshot_id: int | None = None, as_of: dt.datetime = AS_OF,
+                          out: str | None = None) -> DataFrame:
     """Latest status rows whose last-document date the capture moves forward."""
     t = Tables(spark, root)
-    return history.advance_last_document(t.status_history, _capture(t, snapshot_id), product, as_of)
+    moved = history.advance_last_document(t.status_history, _capture(t, snapshot_id), product, as_of).distinct()
+    return publish_changes(spark, "advance_last_document", root, moved,
+                           lambda rows: history.apply_document_updates(t.status_history, rows), out)
 
 
 def mark_orphans_soat(spark: SparkSession, root: str, *, snapshot_id: int | None = None,
-                      as_of: dt.datetime = AS_OF) -> DataFrame:
+                      as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """Orphan rows for SOAT keys absent from the capture and without history."""
     t = Tables(spark, root)
-    return history.mark_orphans(t.tracked_accounts, t.queue_history, _capture(t, snapshot_id),
+    rows = history.mark_orphans(t.tracked_accounts, t.queue_history, _capture(t, snapshot_id),
                                 SOAT, as_of, any_history_blocks=True)
+    return _append(t, "mark_orphans_soat", rows, out)
 
 
 def mark_orphans_ape(spark: SparkSession, root: str, *, snapshot_id: int | None = None,
-                     as_of: dt.datetime = AS_OF) -> DataFrame:
+                     as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """Orphan rows for APE keys absent from the capture and never open in queue 23."""
     t = Tables(spark, root)
-    return history.mark_orphans(t.tracked_accounts, t.queue_history, _capture(t, snapshot_id),
+    rows = history.mark_orphans(t.tracked_accounts, t.queue_history, _capture(t, snapshot_id),
                                 APE, as_of, any_history_blocks=False)
+    return _append(t, "mark_orphans_ape", rows, out)
 
 
 def reserve_candidates(spark: SparkSession, root: str, *, product: str = SOAT,
@@ -195,19 +228,21 @@ def reserve_candidates(spark: SparkSession, root: str, *, product: str = SOAT,
 
 
 def move_to_reserve_soat(spark: SparkSession, root: str, *, snapshot_id: int | None = None,
-                         as_of: dt.datetime = AS_OF) -> DataFrame:
+                         as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """Reserve moves of SOAT accounts open in queues 3, 7 or 8."""
     t = Tables(spark, root)
-    return history.move_to_reserve(t.tracked_accounts, t.queue_history, t.claim_accounts,
+    rows = history.move_to_reserve(t.tracked_accounts, t.queue_history, t.claim_accounts,
                                    _capture(t, snapshot_id), SOAT, as_of, by_person_type=False)
+    return _append(t, "move_to_reserve_soat", rows, out)
 
 
 def move_to_reserve_ape(spark: SparkSession, root: str, *, snapshot_id: int | None = None,
-                        as_of: dt.datetime = AS_OF) -> DataFrame:
+                        as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """Reserve moves of APE accounts open in any queue, by person type."""
     t = Tables(spark, root)
-    return history.move_to_reserve(t.tracked_accounts, t.queue_history, t.claim_accounts,
+    rows = history.move_to_reserve(t.tracked_accounts, t.queue_history, t.claim_accounts,
                                    _capture(t, snapshot_id), APE, as_of, by_person_type=True)
+    return _append(t, "move_to_reserve_ape", rows, out)
 
 
 def classify_soat(spark: SparkSession, root: str, *, snapshot_id: int | None = None,
@@ -223,31 +258,40 @@ def classify_ape(spark: SparkSession, root: str, *, snapshot_id: int | None = No
 
 
 def open_queue_entries_soat(spark: SparkSession, root: str, *, snapshot_id: int | None = None,
-                            as_of: dt.datetime = AS_OF) -> DataFrame:
+                            as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """New SOAT history rows opened by the capture."""
     t = Tables(spark, root)
-    return history.open_entries(t.queue_history, _capture(t, snapshot_id), SOAT_PRODUCT, as_of)
+    rows = history.open_entries(t.queue_history, _capture(t, snapshot_id), SOAT_PRODUCT, as_of,
+                                extra_entries=waiting_letters(t, as_of))
+    return _append(t, "open_queue_entries_soat", rows, out)
 
 
 def open_queue_entries_ape(spark: SparkSession, root: str, *, snapshot_id: int | None = None,
-                           as_of: dt.datetime = AS_OF) -> DataFrame:
+                           as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """New APE history rows opened by the capture."""
     t = Tables(spark, root)
-    return history.open_entries(t.queue_history, _capture(t, snapshot_id), APE_PRODUCT, as_of)
+    rows = history.open_entries(t.queue_history, _capture(t, snapshot_id), APE_PRODUCT, as_of)
+    return _append(t, "open_queue_entries_ape", rows, out)
 
 
 def close_departed_soat(spark: SparkSession, root: str, *, snapshot_id: int | None = None,
-                        as_of: dt.datetime = AS_OF) -> DataFrame:
+                        as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """Latest open SOAT rows that the capture no longer supports, closed."""
     t = Tables(spark, root)
-    return history.close_departed(t.queue_history, _capture(t, snapshot_id), SOAT_PRODUCT, as_of)
+    closed = history.close_departed(t.queue_history, _capture(t, snapshot_id), SOAT_PRODUCT, as_of,
+                                    extra_keep=waiting_letters(t, as_of),
+                                    extra_rules=(NF_LETTER_RULE,))
+    return publish_changes(spark, "close_departed_soat", root, closed,
+                           lambda rows: history.apply_queue_updates(t.queue_history, rows), out)
 
 
 def close_departed_ape(spark: SparkSession, root: str, *, snapshot_id: int | None = None,
-                       as_of: dt.datetime = AS_OF) -> DataFrame:
+                       as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """Latest open APE rows that the capture no longer supports, closed."""
     t = Tables(spark, root)
-    return history.close_departed(t.queue_history, _capture(t, snapshot_id), APE_PRODUCT, as_of)
+    closed = history.close_departed(t.queue_history, _capture(t, snapshot_id), APE_PRODUCT, as_of)
+    return publish_changes(spark, "close_departed_ape", root, closed,
+                           lambda rows: history.apply_queue_updates(t.queue_history, rows), out)
 
 
 def account_trace(spark: SparkSession, root: str, *, keys: list[str] | None = None,

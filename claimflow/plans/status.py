@@ -16,6 +16,7 @@ from claimflow.operators import status
 from claimflow.operators.publish import current_view
 from claimflow.plans.defaults import APE, AS_OF, SOAT
 from claimflow.sources.tables import Tables
+from claimflow.sources.versions import publish_changes, publish_table
 
 PK = ["product", *KEY_COLUMNS]
 
@@ -63,24 +64,31 @@ def status_refresh_nf(spark: SparkSession, root: str) -> DataFrame:
     return status.account_status_nf(Tables(spark, root).nf_accounts)
 
 
-def load_nf_status(spark: SparkSession, root: str, *, as_of: dt.datetime = AS_OF) -> DataFrame:
+def load_nf_status(spark: SparkSession, root: str, *, as_of: dt.datetime = AS_OF,
+                   out: str | None = None) -> DataFrame:
     """NF status rows to append for tracked NF keys whose status changed."""
     t = Tables(spark, root)
     tracked = t.tracked_accounts.filter(F.col("product") == SOAT).select(*KEY_COLUMNS)
     derived = status.account_status_nf(t.nf_accounts).join(tracked, KEY_COLUMNS, "left_semi")
     appended = status.load_status(t.status_history, derived, t.status_codes, SOAT, as_of,
                                   per_analysis=False)
-    return appended.select(*PK, *status.STATUS_VALUE_COLUMNS, "recorded_at", "state", "seq")
+    rows = appended.select(*PK, *status.STATUS_VALUE_COLUMNS, "recorded_at", "state", "seq")
+    return publish_changes(spark, "load_nf_status", root, rows,
+                           lambda new: t.status_history.unionByName(new), out)
 
 
 def derive_status(registry: DataFrame, statuses: DataFrame, accounts: DataFrame,
                   analyses: DataFrame, payments: DataFrame, nf_accounts: DataFrame | None,
-                  product: str) -> DataFrame:
-    """Status feed rows for every key a refresh covers (NF keys too, for SOAT)."""
+                  product: str, feed: DataFrame | None = None) -> DataFrame:
+    """Status feed rows for every key a refresh covers (NF keys too, for SOAT).
+
+    ``feed`` is the feed of all accounts, if it was derived before.
+    """
     soat = product == SOAT
     keys = status.refresh_keys(registry, statuses, product)
-    rows = status.account_status(accounts, analyses, payments, nf_accounts, soat).join(
-        keys, KEY_COLUMNS, "left_semi")
+    if feed is None:
+        feed = status.account_status(accounts, analyses, payments, nf_accounts, soat)
+    rows = feed.join(keys, KEY_COLUMNS, "left_semi")
     if soat and nf_accounts is not None:
         nf_keys = status.nf_refresh_keys(registry, product)
         rows = rows.unionByName(
@@ -109,11 +117,12 @@ def status_refresh_ape(spark: SparkSession, root: str, **kw) -> DataFrame:
     return status_refresh(spark, root, APE, **kw)
 
 
-def refresh_current_view(spark: SparkSession, root: str, *, product: str = SOAT) -> DataFrame:
+def refresh_current_view(spark: SparkSession, root: str, *, product: str = SOAT,
+                         out: str | None = None) -> DataFrame:
     """Each tracked account of the product with its latest queue and status."""
     t = Tables(spark, root)
-    return current_view(t.tracked_accounts, t.queue_history, t.status_history, t.status_codes,
-                        product)
+    view = current_view(t.tracked_accounts, t.queue_history, t.status_history, t.status_codes, product)
+    return publish_table(spark, "refresh_current_view", root, view, out)
 
 
 # --- Standalone SQL statements of the fixed-output jobs. ---

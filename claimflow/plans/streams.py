@@ -7,25 +7,17 @@ source resumes from its checkpoint instead of counting rows twice.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.plans.cycle import Sources, StateStore, TrackedState
 from claimflow.plans.sql_fragments import PARSED_CAPTURES, day_first_date
-from claimflow.session import shared_checkpoint_dir
 from claimflow.sources.tables import Tables, table_path
+from claimflow.sources.versions import job_folder
 from claimflow.streaming.last_document import (read_last_document_result,
                                                start_last_document_stream)
 from claimflow.streaming.snapshot_cycle import start_snapshot_cycle_stream
 
 
-def job_folder(spark: SparkSession, job: str, root: str) -> str:
-    """``<shared checkpoint folder>/claimflow/<job>/<digest of root>``."""
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_checkpoint_dir(spark)}/claimflow/{job}/{digest}"
-
-
 def capture_files(spark: SparkSession, root: str) -> tuple[str, str]:
     """Folder and name pattern of the capture table's files, be it one file or a folder of parts."""
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, "work_queue"))

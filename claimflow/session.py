@@ -57,3 +57,13 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The configured shared folder itself, which later sessions find again.
+
+    Spark adds a folder of its own to the checkpoint directory in each session, so tables and
+    stream checkpoints that must outlive one are kept beside it.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else shared_checkpoint_dir(spark)

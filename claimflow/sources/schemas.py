@@ -60,15 +60,12 @@ SCHEMAS: dict[str, StructType] = {
     "auditors": _s(("user_id", L), ("given_names", ArrayType(S)), ("family_names", ArrayType(S)),
                    ("email", S)),
     # Workflow side of non-formalized accounts (letters awaiting approval).
-    "letter_tasks": _s(("instance_id", S), ("claim_text", S), ("account_no", I),
-                       ("auditor", S), ("product", S)),
-    "instances": _s(("instance_id", S), ("activity", S), ("executed_at", TS)),
-    "nf_claims": _s(("claim_no", L), ("claim_year", I), ("victim_id", L)),
-    "claimants": _s(("claimant_id", L), ("city_id", I)),
-    "victims": _s(("victim_id", L),),
-    "cities": _s(("city_id", I),),
+    "letter_tasks": _s(("task_id", L), ("instance_id", L), ("claim_text", S), ("account_no", I),
+                       ("assignee", S), ("team", S), ("activity", S), ("executed_at", TS)),
+    "nf_claims": _s(("claim_no", L), ("claim_year", I), ("victim_id", L), ("victim_name", S)),
+    "claimants": _s(("claimant_id", L), ("city_id", L), ("claimant_name", S), ("city_name", S)),
     # Priced lines of a settlement analysis.
-    "settlement_lines": _k(("line_id", L), ("analysis_id", L), ("tariff_code", S),
+    "settlement_lines": _s(("line_id", L), ("analysis_id", L), ("tariff_code", S),
                            ("unit_price", MONEY), ("quantity", I), ("payable", MONEY)),
 }
 

@@ -12,12 +12,16 @@ unlogged folder that no reader looks at.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from claimflow.session import shared_checkpoint_dir, shared_folder
+
 LOG_SCHEMA = "version long, path string"
 
 
@@ -73,3 +77,34 @@ class VersionedTable:
         entry.coalesce(1).write.mode("append").json(f"{self.base}/_log")
         self._latest = (v, path)
         return v
+
+
+def job_folder(spark: SparkSession, job: str, root: str) -> str:
+    """``<shared folder>/claimflow/<job>/<digest of root>``, the same in every session."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/claimflow/{job}/{digest}"
+
+
+def output_folder(spark: SparkSession, job: str, root: str, out: str | None) -> str:
+    """``out``, or a new folder of this run in the job's own folder."""
+    return out or f"{job_folder(spark, job, root)}/{uuid.uuid4().hex}"
+
+
+def publish_table(spark: SparkSession, job: str, root: str, table: DataFrame,
+                  out: str | None = None) -> DataFrame:
+    """Write ``table`` as the next version under ``out`` and read it back."""
+    versions = VersionedTable(spark, output_folder(spark, job, root, out))
+    versions.write_next(table)
+    return versions.read()
+
+
+def publish_changes(spark: SparkSession, job: str, root: str, changes: DataFrame,
+                    apply: Callable[[DataFrame], DataFrame], out: str | None = None) -> DataFrame:
+    """Write the table that ``apply`` makes of ``changes`` as the next version; returns the changes.
+
+    The changes are computed once, into the shared checkpoint folder.
+    """
+    shared_checkpoint_dir(spark)
+    changes = changes.checkpoint()
+    VersionedTable(spark, output_folder(spark, job, root, out)).write_next(apply(changes))
+    return changes

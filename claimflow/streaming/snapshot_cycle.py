@@ -76,12 +76,13 @@ def start_snapshot_cycle_stream(spark: SparkSession, capture_source: str, work_q
         # One row per capture id in the batch: bounded by the captures that arrived.
         caps = (batch.groupBy("snapshot_id").agg(F.max("captured_at").alias("at"))
                 .orderBy("snapshot_id").collect())
+        ready = sources.with_status_feeds(spark) if caps else sources
         for row in caps:
             done = log.last_applied()
             if done is not None and row["snapshot_id"] <= done:
                 continue
             apply_capture(spark, work_queue, row["snapshot_id"], row["at"] + run_delay, store,
-                          log, initial, sources)
+                          log, initial, ready)
 
     writer = (arrivals.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(process))

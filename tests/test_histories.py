@@ -13,6 +13,19 @@ def test_reserve_moves_match_sql(spark, medium):
     assert_same(plans.reserve_moves_report(spark, medium), medium, plans.RESERVE_MOVES_REPORT_SQL)
 
 
+def test_unpaid_ageing_and_stays_match_sql_on_odd_rows(spark, odd):
+    assert assert_same(plans.unpaid_ageing(spark, odd), odd, plans.UNPAID_AGEING_SQL) > 0
+    assert assert_same(plans.capture_stays(spark, odd), odd, plans.CAPTURE_STAYS_SQL) > 0
+
+
+def test_a_stay_ends_when_a_capture_lacks_the_account(spark):
+    rows = [(1, "1/2024*1", "A"), (1, "1/2024*1", "a "), (2, " 1/2024*1*R", "a"), (3, "bad", "a"), (4, "1/2024*1", "A")]
+    captures = spark.createDataFrame([(i, "P", key, queue) for i, key, queue in rows],
+                                     "snapshot_id long, product string, key_text string, queue_name string")
+    found = sorted(tuple(r)[4:] for r in histories.capture_stays(captures).collect())
+    assert found == [("a", 1, 2, 2, False), ("a", 4, 4, 1, True)]
+
+
 def test_dwell_times_of_closed_entries_only(spark):
     rows = [("P", 1, 2024, i, 1, DAY, 5, DAY + dt.timedelta(hours=i), 0, "S01") for i in range(1, 102)]
     rows.append(("P", 9, 2024, 1, 2, DAY, 5, DAY + dt.timedelta(hours=900), 1, "S01"))
