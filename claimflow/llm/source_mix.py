@@ -13,6 +13,8 @@ BLOCK_CHARS = 1 << 16
 PERIOD = 1000
 #: Sources are weighted by their size to this power, which lifts the small ones.
 FLATTEN = 0.7
+#: Epochs of a document that are listed at once.
+EPOCHS = 4096
 
 
 def target_units(weights: DataFrame, period: int = PERIOD) -> DataFrame:
@@ -66,11 +68,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *,
                 block_chars: int = BLOCK_CHARS, period: int = PERIOD) -> DataFrame:
     """Order the documents so that every stretch of the corpus has the sources in their target shares.
 
-    A source's documents, shuffled by a hash, form one stream that is cut into blocks of
-    ``block_chars`` characters; a document belongs to the block in which it begins.  The blocks
-    of all sources are interleaved by release times and deadlines.  Every document appears.  The
-    mix ends when each source has been used up once; sources that end earlier start again, so
-    their documents appear once for each epoch.
+    A source's documents, shuffled by a hash, form one stream that starts again at its end and is
+    cut into blocks of ``block_chars`` characters; a document belongs to the block in which it
+    begins.  So a small source fills its blocks too, if need be with several epochs in one.  The
+    blocks of all sources are interleaved by release times and deadlines.  Every document appears.
+    The mix ends when each source has been used up once.  A source without any text has one
+    epoch in each block.
 
     ``weights`` gives a positive target weight to each source, the null source included (key
     None); by default a source weighs its characters to the power 0.7.  Sources without a weight
@@ -91,8 +94,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *,
     sizes = marked.groupBy("mix_source", "mix_part").agg(F.sum("mix_size").alias("size"))
     before = Window.partitionBy("mix_source").orderBy("mix_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("mix_source", "mix_part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("mix_start"))
-    totals = sizes.groupBy(F.col("mix_source").alias("source")).agg(F.greatest(F.sum("size"), F.lit(1)).alias("total"))
-    weight = F.pow("total", F.lit(FLATTEN))
+    totals = sizes.groupBy(F.col("mix_source").alias("source")).agg(F.sum("size").alias("total"))
+    weight = F.pow(F.greatest("total", F.lit(1)), F.lit(FLATTEN))
     for name, value in (weights or {}).items():
         same = F.col("source.missing") if name is None else (F.col("source.name") == name) & ~F.col("source.missing")
         weight = F.when(same, F.lit(float(value))).otherwise(weight)
@@ -101,16 +104,18 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *,
                                         F.first("units").alias("mix_units"), F.first("period").alias("mix_period"))
     slot = lambda run: F.expr(
         f"({run}) div mix_units * mix_period + mix_turns[cast(({run}) % mix_units as int)].slot")
-    plan = totals.withColumn("mix_blocks", F.ceil(F.col("total") / block_chars)).join(turns, "source").withColumn(
-        "mix_end", F.max(slot("mix_blocks - 1")).over(Window.partitionBy())).withColumnRenamed(
-        "source", "mix_source").drop("total")
+    plan = totals.withColumn("mix_total", F.when(F.col("total") > 0, F.col("total")).otherwise(block_chars)).join(
+        turns, "source").withColumn("mix_end", F.max(slot(f"(mix_total - 1) div {block_chars}")).over(
+            Window.partitionBy())).withColumnRenamed("source", "mix_source").drop("total")
 
     within = Window.partitionBy("mix_source", "mix_part").orderBy("mix_hash").rowsBetween(Window.unboundedPreceding, -1)
     numbered = marked.withColumn("mix_offset", F.coalesce(F.sum("mix_size").over(within), F.lit(0)))
     placed = numbered.join(starts, ["mix_source", "mix_part"]).join(F.broadcast(plan), "mix_source").withColumn(
-        "mix_block", F.least(F.floor((F.col("mix_start") + F.col("mix_offset")) / block_chars), F.col("mix_blocks") - 1))
-    last = F.expr("(mix_end div mix_period + 1) * mix_units - 1")
-    slots = F.filter(F.transform(F.sequence("mix_block", F.greatest("mix_block", last), "mix_blocks"), lambda run: (
-        F.floor(run / F.col("mix_units")) * F.col("mix_period")
-        + F.get("mix_turns", (run % F.col("mix_units")).cast("int"))["slot"])), lambda at: at <= F.col("mix_end"))
-    return placed.select(*docs.columns, F.posexplode(slots).alias("mix_epoch", "mix_slot"))
+        "mix_begin", F.least(F.col("mix_start") + F.col("mix_offset"), F.col("mix_total") - 1))
+    # A short text may come very often, so its epochs are listed in runs of bounded length.
+    last = F.expr(f"greatest(0, ((mix_end div mix_period + 1) * mix_units * {block_chars} - 1 - mix_begin) div mix_total)")
+    runs = placed.withColumn("mix_last", last).withColumn("mix_run", F.explode(F.expr(f"sequence(0, mix_last, {EPOCHS})")))
+    epochs = runs.withColumn("mix_epoch", F.explode(F.expr(f"sequence(mix_run, least(mix_run + {EPOCHS - 1}, mix_last))")))
+    return epochs.withColumn("mix_block", F.expr(f"(mix_begin + mix_epoch * mix_total) div {block_chars}")).withColumn(
+        "mix_slot", slot("mix_block")).where("mix_slot <= mix_end").select(
+        *(F.col(f"`{name}`") for name in docs.columns), F.col("mix_epoch").cast("int"), "mix_slot")
