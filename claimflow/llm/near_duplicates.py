@@ -212,9 +212,14 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep one document of each group of near-duplicates, with all its columns.
+    """Keep one document of each group of near-duplicates, the one with the least ``doc_id``, with all its columns.
 
-    Rows that repeat a ``doc_id`` count as copies too: one of them stays.
+    Only texts are compared: rows that share a ``doc_id``, or have none, stay if their texts differ.
     """
-    kept = near_duplicates(docs, **options).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept.hint("merge"), F.expr("doc_id <=> kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    keyed = saved(docs.withColumn("near_row", F.monotonically_increasing_id()), "keyed")
+    groups = near_duplicates(keyed.select(F.col("near_row").alias("doc_id"), "text"), **options).select(
+        F.col("doc_id").alias("near_row"), "component_id")
+    first = F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "near_row"))
+    kept = groups.join(keyed.select("near_row", "doc_id").hint("merge"), "near_row").groupBy("component_id").agg(
+        first.alias("first")).select("first.near_row")
+    return keyed.join(kept.hint("merge"), "near_row", "left_semi").drop("near_row")

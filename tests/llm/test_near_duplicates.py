@@ -54,6 +54,13 @@ def test_one_document_of_each_group_stays_with_all_columns(spark):
     assert sorted(map(tuple, nd.without_near_duplicates(docs).collect())) == [(1, text, "b"), (2, None, "c")]
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]
+    rows = [(None, texts[0], ""), (None, texts[1], ""), (None, texts[0], ""), (5, texts[2], ""), (5, texts[3], "")]
+    left = nd.without_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, texts[0]), (0, texts[1]), (5, texts[2]), (5, texts[3])]
+
+
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
