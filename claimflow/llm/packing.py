@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.storage import saved
@@ -102,15 +102,16 @@ def _pieces(path: str, length: int, end_id: int):
         for batch in batches:
             for part in slices(batch):
                 rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
+                for doc_id, place, ids in zip(part.column("doc_id").to_pylist(), part.column("place").to_pylist(),
+                                              encoder.encode(part.column("text"))):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), count))
+                        rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), count, place))
                         count += 1
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()))],
-                    ["doc_id", "piece", "start", "length", "ids_crc32", "row"])
+                    pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()))],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "row", "place"])
     return run
 
 
@@ -228,28 +229,37 @@ def _pack(length: int):
         shard = shard.sort_values(["length", "doc_id", "piece"])
         bins = Bins(shard["length"].tolist(), length)
         bins.improve()
-        place = np.array(bins.bin_of)
+        # A sequence comes where its longest piece was.
+        bin_of = np.array(bins.bin_of)
+        place = shard["place"].groupby(bin_of).last().rank(method="first").astype("int64")[bin_of].to_numpy() - 1
         sizes = shard.groupby(place)["length"]
         return shard.assign(sequence_id=shard["shard"] * (1 << 32) + place,
-                            offset=sizes.cumsum() - shard["length"]).drop(columns="shard")
+                            offset=sizes.cumsum() - shard["length"]).drop(columns=["shard", "place"])
     return run
 
 
 def pack_documents(docs: DataFrame, *, tokenizer: str | None = None, length: int = LENGTH,
-                   end_id: int = END_ID) -> DataFrame:
+                   end_id: int = END_ID, order: Column | None = None) -> DataFrame:
     """Pack whole documents (``doc_id``, ``text``) into as few sequences of ``length`` ids as possible.
 
     A document is its text's ids and ``end_id``; a null text has only that.  A longer one is cut
     into pieces of ``length`` ids, of which the first may be shorter.  ``tokenizer`` is the path
     of a ``tokenizers`` file on every machine; by default it is sought in ``TOKENIZER_DIR``.
 
+    With ``order``, a whole number for each row, documents that follow each other in it are packed
+    together, and ``sequence_id`` follows it as far as the packing allows.
+
     Returns a row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset``, its place in the sequence.  Repeated rows are packed each.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    pieces = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _pieces(path, length, end_id), f"{columns}, row long"), "pieces")
-    shards = -(-pieces.count() // SHARD)
-    spread = pieces.withColumn("shard", F.expr(f"pmod(xxhash64(doc_id, row), {max(1, shards)})")).drop("row")
-    return spread.groupBy("shard").applyInPandas(_pack(length), f"{columns}, sequence_id long, offset long")
+    pieces = saved(docs.select(
+        F.col("doc_id").cast("long"), "text", (F.lit(0) if order is None else order).cast("long").alias("place")).mapInArrow(
+        _pieces(path, length, end_id), f"{columns}, row long, place long"), "pieces")
+    shards = max(1, -(-pieces.count() // SHARD))
+    if order is None:
+        spread = pieces.withColumn("shard", F.expr(f"pmod(xxhash64(doc_id, row), {shards})"))
+    else:
+        spread = pieces.repartitionByRange(shards, "place", "piece").withColumn("shard", F.spark_partition_id().cast("long"))
+    return spread.drop("row").groupBy("shard").applyInPandas(_pack(length), f"{columns}, sequence_id long, offset long")

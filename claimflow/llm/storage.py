@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow.session import shared_checkpoint_dir
 
@@ -23,3 +24,9 @@ def saved(table: DataFrame, name: str) -> DataFrame:
     path = new_folder(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def written_place() -> Column:
+    """A row's place in the order in which Spark wrote the files it is read from."""
+    return F.expr("shiftleft(coalesce(try_cast(regexp_extract(_metadata.file_name, 'part-([0-9]+)', 1) AS bigint), 0L), 40)"
+                  " + _metadata.row_index")
