@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.storage import saved
-from claimflow.llm.words import hash_spans, slices, text_bytes
+from claimflow.llm.words import WHITE, hash_spans, slices, text_bytes
 
 LENGTH = 1024
 END_ID = 2
@@ -25,8 +25,6 @@ SHARD = 100_000
 #: Distinct words whose ids a worker remembers.
 REMEMBERED = 500_000
 
-_WHITE = np.zeros(256, dtype=bool)
-_WHITE[[9, 10, 11, 12, 13, 32]] = True
 #: Texts with white space outside ASCII's, or with the text of a special token, are encoded whole.
 _WHOLE = r"[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|<\|endoftext\|>"
 
@@ -68,7 +66,7 @@ class Encoder:
         data, offsets = text_bytes(texts)
         if not len(data):
             return [np.zeros(0, np.uint32)] * len(texts)
-        white = _WHITE[data]
+        white = WHITE[data]
         begins = np.append(True, white[1:] & ~white[:-1])
         begins[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(begins)

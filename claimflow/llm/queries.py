@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow.llm import fingerprints as prints
 from claimflow.llm import near_duplicates as copies
-from claimflow.llm import language_model, packing, quality_classifier, warc
+from claimflow.llm import infilling, language_model, packing, quality_classifier, sharding, warc
 from claimflow.llm import quality_rules as rules
 from claimflow.llm import repeated_passages as passages
 from claimflow.llm import source_mix as mix
@@ -63,3 +64,19 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def quality(spark: SparkSession, root: str) -> DataFrame:
     """The probability that each document is of good quality."""
     return quality_classifier.score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def shards(spark: SparkSession, root: str) -> DataFrame:
+    """The documents in 16 shards of almost the same number of bytes."""
+    found = sharding.shard_documents(read_table(spark, root, "documents"), keep=[
+        "doc_id", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")])
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def infilling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of each document's fill-in-the-middle text and of the text rebuilt from it."""
+    found = infilling.fill_in_middle(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infilling.original_text(), 256).alias("restored_sha256"))

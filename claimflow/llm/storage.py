@@ -15,14 +15,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def saved(table: DataFrame, name: str) -> DataFrame:
-    """Write a table that several later steps read, and read it back.
+def saved(table: DataFrame, name: str, *by: str) -> DataFrame:
+    """Write a table that several later steps read, in folders for the values of ``by``, and read it back.
 
     The copy survives the loss of executors, and later steps start from it instead of
     computing it again.
     """
     path = new_folder(table.sparkSession, name)
-    table.write.parquet(path)
+    table.write.partitionBy(*by).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

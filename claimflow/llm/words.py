@@ -11,11 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_WHITE = np.zeros(256, dtype=bool)
-_WHITE[[9, 10, 11, 12, 13, 32]] = True
+#: Which bytes are white space.
+WHITE = np.zeros(256, dtype=bool)
+WHITE[[9, 10, 11, 12, 13, 32]] = True
 
 #: Everything in ASCII but letters, digits and the apostrophe also splits words.
-_PUNCTUATED = _WHITE.copy()
+_PUNCTUATED = WHITE.copy()
 _PUNCTUATED[:128] = [not (chr(i).isalnum() or chr(i) == "'") for i in range(128)]
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -80,7 +81,7 @@ def hash_words(texts: pa.Array, *, punctuation: bool = False,
     """
     data, offsets = text_bytes(texts)
     white = np.ones(len(data) + 2, dtype=bool)
-    white[1:-1] = (_PUNCTUATED if punctuation else _WHITE)[data]
+    white[1:-1] = (_PUNCTUATED if punctuation else WHITE)[data]
     # A word starts after white space or at the start of a text, and ends likewise.
     starts = ~white[1:-1] & white[:-2]
     ends = ~white[1:-1] & white[2:]
@@ -112,6 +113,14 @@ def hash_runs(words: np.ndarray, k: int) -> np.ndarray:
     return mix(out)
 
 
+def hash_without_each(codes: np.ndarray) -> tuple[np.uint64, np.ndarray]:
+    """The hash of a run of numbers, and the hashes it has without each one of them."""
+    powers, inverse = _powers(len(codes) + 2)
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * powers[:len(codes)], out=sums[1:])
+    return mix(sums[-1:])[0], mix(sums[:-1] + (sums[-1] - sums[1:]) * inverse[1])
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", most: int = 1 << 20):
     """Cut a batch into runs of rows with about ``most`` bytes of ``column`` (one row at least).
 
