@@ -87,13 +87,15 @@ def _walk(words: DataFrame) -> DataFrame:
 
 
 def _gaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each word a row for each letter: the hash of the word without it; and a row with ``gap`` -1 for the whole word."""
     for batch in batches:
-        for word, n in zip(batch["word"], batch["n"]):
-            codes = np.frombuffer(word.encode("utf-32-le"), "<u4")
+        for word_id, word in zip(batch["id"], batch["word"]):
+            codes = np.frombuffer(word.encode("utf-32-le"), "<u4").astype(np.int64)
             whole, without = hash_without_each(codes)
-            rows = pd.DataFrame({"gap": np.arange(len(codes)), "letter": codes.astype(np.int64), "rest": without.view(np.int64)})
-            rows["last"] = np.append(codes[1:] != codes[:-1], True)
-            yield pd.concat([pd.DataFrame({"gap": [-1], "letter": [0], "rest": [whole.view(np.int64)], "last": [False]}), rows]).assign(word=word, n=n)
+            yield pd.DataFrame({
+                "id": word_id, "gap": np.arange(-1, len(codes)), "letter": np.append(0, codes),
+                "rest": np.append(whole, without).view(np.int64), "last": np.append(False, np.append(codes[1:] != codes[:-1], True)),
+                "walked": len(codes) <= WALKED_CHARS})
 
 
 def _long_pairs(words: DataFrame) -> DataFrame:
@@ -102,13 +104,15 @@ def _long_pairs(words: DataFrame) -> DataFrame:
     Two words that differ in one letter are equal without it; if one has a letter more, it equals
     the other without that letter.  So hashes of each word without each letter are joined.
     """
-    gaps = words.where(F.length("word") >= WALKED_CHARS).mapInPandas(
-        _gaps, "gap int, letter long, rest long, last boolean, word string, n long")
-    own = gaps.where((F.col("gap") >= 0) & (F.length("word") > WALKED_CHARS))
-    other = own.select("gap", "rest", F.col("letter").alias("near_letter"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    changed = own.join(other, ["gap", "rest"]).where("letter < near_letter").select(_PAIR)
-    shorter = gaps.where("gap < 0").select("rest", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return changed.union(own.where("last").join(shorter, "rest").select(_PAIR))
+    words = words.where(F.length("word") >= WALKED_CHARS).withColumn("id", F.xxhash64("word"))
+    gaps = words.mapInPandas(_gaps, "id long, gap int, letter long, rest long, last boolean, walked boolean")
+    whole = gaps.where("gap < 0").select("rest", F.col("id").alias("near_id"))
+    own = gaps.where("gap >= 0 AND NOT walked")
+    other = own.select("gap", "rest", F.col("letter").alias("near_letter"), F.col("id").alias("near_id"))
+    pairs = own.join(other, ["gap", "rest"]).where("letter < near_letter").select("id", "near_id").union(
+        own.where("last").join(whole, "rest").select("id", "near_id"))
+    near = words.select(F.col("id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return pairs.join(words, "id").join(near, "near_id").select(_PAIR)
 
 
 def _roots(forms: DataFrame) -> DataFrame:
