@@ -63,9 +63,13 @@ def _walk(words: DataFrame) -> DataFrame:
     # ``ends`` is the count of the word that ends at the state's node, or 0.
     starts = starts.selectExpr("letters", "n", "size", "place", "concat(trie, left(letters, place)) AS node", "0 AS edits", "0L AS ends")
     first, last = starts.agg(F.min("place"), F.max("size")).first()
-    reached, levels = starts.limit(0), []
+    reached = starts.limit(0)
+    pairs = reached.withColumn("found", F.lit(True))
+    # The last letter may be skipped too, where the node itself ends a word.
+    found = F.expr("ends > 0 AND (place = size OR edits = 0 AND place = size - 1"
+                   " AND (node > '>' OR substr(letters, place, 1) <> substr(letters, size, 1)))")
     for depth in range(first or 0, last or 0):
-        states = reached.where("place < size").union(starts.where(F.col("place") == depth))
+        states = reached.where("place < size").drop("found").union(starts.where(F.col("place") == depth))
         # Of equal letters in a row, only the last one of the word is skipped.
         skips = F.expr("edits = 0 AND substr(letters, place + if(node < '>', 0, 2), 1) <> substr(letters, place + 1, 1)")
         moves = states.withColumn("skipped", F.explode(F.when(skips, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))).selectExpr(
@@ -75,13 +79,8 @@ def _walk(words: DataFrame) -> DataFrame:
             "letter = next OR edits = 0 AND letter > next").selectExpr(
             "letters", "n", "size", "place + 1 AS place", "concat(node, letter) AS node",
             "edits + int(letter <> next) AS edits", "ends").where(
-            "place < size OR edits = 1 AND ends > 0"), "trie-states")
-        levels.append(reached)
-    skipped_last = "edits = 0 AND place = size - 1 AND (node > '>' OR substr(letters, place, 1) <> substr(letters, size, 1))"
-    found = [level.where(f"ends > 0 AND (place = size OR {skipped_last})") for level in levels] or [reached]
-    pairs = found[0]
-    for level in found[1:]:
-        pairs = pairs.union(level)
+            "place < size OR edits = 1 AND ends > 0").withColumn("found", found), "trie-states", "found")
+        pairs = pairs.union(reached.where("found"))
     name = "if(node > '>', {0}, reverse({0}))"
     return pairs.selectExpr(f"{name.format('letters')} AS word", "n", f"{name.format('substr(node, 2)')} AS near", "ends AS near_n")
 
