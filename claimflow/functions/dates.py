@@ -113,13 +113,20 @@ def month_bounds(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
     return first, nxt
 
 
-def in_entry_window(entered_at: Column | str, as_of: dt.datetime) -> Column:
+def run_midnight(as_of: dt.datetime | Column, days: int = 0) -> Column:
+    """Midnight of the run day, or of the day ``days`` after it."""
+    if isinstance(as_of, Column):
+        return F.date_add(F.to_date(as_of), days).cast("timestamp_ntz")
+    return wall_clock(today_of(as_of) + dt.timedelta(days=days))
+
+
+def in_entry_window(entered_at: Column | str, as_of: dt.datetime | Column) -> Column:
     """Entry time from 2000-01-01 to tomorrow 00:00, both inclusive."""
-    return _col(entered_at).between(wall_clock(WINDOW_START), wall_clock(tomorrow_of(as_of)))
+    return _col(entered_at).between(wall_clock(WINDOW_START), run_midnight(as_of, 1))
 
 
-def within_lookback(entered_at: Column | str, days: int | None, as_of: dt.datetime) -> Column:
+def within_lookback(entered_at: Column | str, days: int | None, as_of: dt.datetime | Column) -> Column:
     """Entry time on or after ``today - days`` at 00:00; always true without days."""
     if days is None:
         return F.lit(True)
-    return _col(entered_at) >= wall_clock(today_of(as_of) - dt.timedelta(days=days))
+    return _col(entered_at) >= run_midnight(as_of, -days)

@@ -105,7 +105,8 @@ def new_entries(history: DataFrame, entries: DataFrame, product: str,
     known = hist.select(*KEY_COLUMNS, "rule_id", "entered_at")
     fresh = (cand.join(known, [*KEY_COLUMNS, "rule_id", "entered_at"], "left_anti")
              .withColumn("product", F.lit(product)))
-    numbered = next_sequence(hist, fresh, PK, [F.col("entered_at"), F.col("rule_id")])
+    numbered = next_sequence(hist, fresh, PK, [F.col("entered_at"), F.col("rule_id")],
+                             stretch=F.to_date("entered_at"))
     return numbered.select(
         "product", *KEY_COLUMNS, "seq", "entered_at", "queue_id",
         wall_clock(as_of).alias("recorded_at"), "state", "rule_id")

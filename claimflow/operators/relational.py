@@ -30,17 +30,38 @@ def max_per_key(df: DataFrame, keys: Sequence[str], col: str = "seq",
     return df.groupBy(*keys).agg(F.max(col).alias(alias))
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str],
+             name: str, stretch: Column | None = None) -> DataFrame:
+    """Number the rows of each key from 1, in ``order_by`` order.
+
+    ``stretch`` cuts a key's rows into stretches that follow each other in that order, such as the
+    days of a time.  The rows of a stretch are then counted first: the sums of the counts tell where
+    each stretch begins, and rows are sorted within their stretch only.  So a key that holds most
+    of the rows is numbered by many tasks.
+    """
+    if stretch is None:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)).cast("long"))
+    rows = rows.withColumn("_stretch", F.xxhash64(stretch))
+    before = Window.partitionBy(*keys).orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    begins = (rows.groupBy(*keys, "_stretch").agg(F.count("*").alias("_n"), F.min(stretch).alias("_first"))
+              .select(*keys, "_stretch", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_begin")))
+    within = F.row_number().over(Window.partitionBy(*keys, "_stretch").orderBy(*order_by))
+    return (rows.withColumn(name, within).join(begins, [*keys, "_stretch"])
+            .withColumn(name, F.col("_begin") + F.col(name)).drop("_begin", "_stretch"))
+
+
 def next_sequence(existing: DataFrame, new_rows: DataFrame, keys: Sequence[str],
-                  order_by: Sequence[Column | str], seq: str = "seq") -> DataFrame:
+                  order_by: Sequence[Column | str], seq: str = "seq",
+                  stretch: Column | None = None) -> DataFrame:
     """Number ``new_rows`` per key after the key's highest existing ``seq``.
 
     New rows of a key get ``max + 1, max + 2, ...`` in ``order_by`` order; keys
-    with no existing row start at 1.
+    with no existing row start at 1.  ``stretch`` spreads a large key over tasks
+    (see :func:`numbered`).
     """
     maxes = max_per_key(existing, keys, seq, "_max_seq")
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return (new_rows.drop(seq).join(maxes, list(keys), "left")
-            .withColumn(seq, F.coalesce(F.col("_max_seq"), F.lit(0)) + F.row_number().over(w))
+    return (numbered(new_rows.drop(seq), keys, order_by, seq, stretch).join(maxes, list(keys), "left")
+            .withColumn(seq, F.coalesce(F.col("_max_seq"), F.lit(0)) + F.col(seq))
             .drop("_max_seq"))
 
 

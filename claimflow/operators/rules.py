@@ -96,7 +96,7 @@ class Rule:
     closes: bool = True
     on_empty: str = "skip"
 
-    def open_condition(self, atoms: Atoms, as_of: dt.datetime) -> Column:
+    def open_condition(self, atoms: Atoms, as_of: dt.datetime | Column) -> Column:
         return self.condition(atoms) & within_lookback("entered_at", self.days, as_of)
 
     def keep_condition(self, atoms: Atoms) -> Column:
@@ -215,13 +215,16 @@ PRODUCT_RULES = {p.name: p for p in (SOAT_PRODUCT, APE_PRODUCT)}
 ENTRY_COLUMNS = [*KEY_COLUMNS, "entered_at", "queue_id", "state", "rule_id"]
 
 
-def classify(rows: DataFrame, product: Product, as_of: dt.datetime, mode: str = "open",
-             rules: tuple[Rule, ...] | None = None) -> DataFrame:
+def classify(rows: DataFrame, product: Product, as_of: dt.datetime | Column, mode: str = "open",
+             rules: tuple[Rule, ...] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """``(K, entered_at, queue_id, state, rule_id)`` for each row and matching rule.
 
     ``mode="open"`` applies each rule's condition and lookback; ``mode="keep"``
     applies the keep condition without lookback.  Rows outside the product's
     valid entry window and rows with unreadable keys produce nothing.
+
+    ``rows`` of several captures carry their run time in the column ``as_of``; the columns ``by``
+    are then returned as well, so that each match tells its capture.
     """
     atoms = product.atoms()
     chosen = rules if rules is not None else product.rules
@@ -233,6 +236,6 @@ def classify(rows: DataFrame, product: Product, as_of: dt.datetime, mode: str =
                                               F.lit(r.state).alias("state"))))
     scoped = rows.filter((F.col("product") == product.name) & in_entry_window("entered_at", as_of))
     hits = valid_rows(scoped).select(
-        *KEY_COLUMNS, "entered_at",
+        *by, *KEY_COLUMNS, "entered_at",
         F.explode(F.filter(F.array(*matches), lambda m: m.isNotNull())).alias("m"))
-    return hits.select(*KEY_COLUMNS, "entered_at", "m.queue_id", "m.state", "m.rule_id")
+    return hits.select(*by, *KEY_COLUMNS, "entered_at", "m.queue_id", "m.state", "m.rule_id")

@@ -23,16 +23,20 @@ queue history and the status history are rebuilt.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.functions.keys import is_nf
 from claimflow.operators import captures, history, status
 from claimflow.operators.publish import current_view
 from claimflow.operators.relational import latest_per_key
+from claimflow.operators.replay import replay_captures
 from claimflow.operators.rules import NF_LETTER_RULE, PRODUCT_RULES
 from claimflow.operators.status import account_status
 from claimflow.plans.defaults import ACTOR_ID, APE, AS_OF, SOAT
@@ -40,7 +44,7 @@ from claimflow.plans.letters import waiting_letters
 from claimflow.plans.status import derive_status
 from claimflow.session import shared_checkpoint_dir
 from claimflow.sources.tables import Tables
-from claimflow.sources.versions import VersionedTable, output_folder
+from claimflow.sources.versions import output_folder
 
 
 @dataclass
@@ -174,7 +178,7 @@ def queue_cycle(spark: SparkSession, root: str, product: str, *,
     sources = replace(Sources.from_tables(t), letter_entries=waiting_letters(t, as_of))
     store = StateStore(spark, output_folder(spark, "queue_cycle", root, out))
     store.save(*run_cycle(spark, rows, state, sources, product, as_of))
-    return store.tables["current_view"].read()
+    return store.view()
 
 
 def queue_cycle_soat(spark: SparkSession, root: str, **kw) -> DataFrame:
@@ -188,29 +192,75 @@ def queue_cycle_ape(spark: SparkSession, root: str, **kw) -> DataFrame:
 
 
 class StateStore:
-    """Versioned tracked tables of every product under one base folder."""
+    """The tracked tables and the published view of all products, in versions under one base folder.
 
-    TABLES = ("registry", "queue_history", "status_history", "current_view")
+    A version is published by one record that names the folders of all its tables and the last
+    capture in it.  A job that dies before it writes that record leaves the previous version
+    whole, whichever tables it had written.
+    """
+
+    RECORD = "version long, registry string, queue_history string, status_history string, current_view string, last_capture long"
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
-        self.tables = {n: VersionedTable(spark, f"{base.rstrip('/')}/{n}") for n in self.TABLES}
+        self.base = base.rstrip("/")
 
-    def initialized(self) -> bool:
-        return self.tables["registry"].current_version() is not None
+    def current(self) -> Row | None:
+        """The latest published record."""
+        try:
+            records = self.spark.read.schema(self.RECORD).json(f"{self.base}/published")
+        except AnalysisException:
+            return None
+        return records.orderBy(F.col("version").desc()).first()
 
     def load(self) -> TrackedState:
-        return TrackedState(self.tables["registry"].read(), self.tables["queue_history"].read(),
-                            self.tables["status_history"].read())
+        record = self.current()
+        return TrackedState(*(self.spark.read.parquet(record[name]) for name in ("registry", "queue_history", "status_history")))
+
+    def view(self) -> DataFrame:
+        return self.spark.read.parquet(self.current()["current_view"])
 
-    def save(self, state: TrackedState, view: DataFrame | None = None) -> None:
-        """Write the next version of every table; the writes run concurrently."""
+    def save(self, state: TrackedState, view: DataFrame, last_capture: int | None = None) -> None:
+        """Write every table, all at once, and then publish them together."""
+        record = self.current()
+        version = record["version"] + 1 if record else 1
+        attempt = f"{self.base}/v={version:06d}-{uuid.uuid4().hex[:12]}"
         frames = {"registry": state.registry, "queue_history": state.queue_history,
-                  "status_history": state.status_history}
-        if view is not None:
-            frames["current_view"] = view
+                  "status_history": state.status_history, "current_view": view}
         with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-            list(pool.map(lambda item: self.tables[item[0]].write_next(item[1]), frames.items()))
+            list(pool.map(lambda item: item[1].write.parquet(f"{attempt}/{item[0]}"), frames.items()))
+        published = self.spark.createDataFrame(
+            [(version, *(f"{attempt}/{name}" for name in frames), last_capture)], self.RECORD)
+        published.coalesce(1).write.mode("append").json(f"{self.base}/published")
+
+
+def replay(spark: SparkSession, work_queue: DataFrame, runs: list[tuple[int, dt.datetime]], state: TrackedState,
+           sources: Sources, products=(SOAT, APE), actor_id: int = ACTOR_ID) -> tuple[TrackedState, DataFrame]:
+    """The state after a pass over each of the captures ``runs`` (id and run time), in that order, and its view.
+
+    The result is that of :func:`run_products` on one capture after the other, at the cost of about one pass.
+    """
+    shared_checkpoint_dir(spark)
+    times = spark.createDataFrame([(i, at.isoformat(sep=" ")) for i, at in runs], "snapshot_id long, at string").select(
+        "snapshot_id", F.col("at").cast("timestamp_ntz").alias("as_of"))
+    waiting = work_queue.filter(F.col("snapshot_id").isin([i for i, _ in runs])).join(F.broadcast(times), "snapshot_id")
+    results = []
+    for product in products:
+        soat = product == SOAT
+        own = state.of_product(product)
+        rows = captures.parse_capture_keys(waiting.filter(F.col("product") == product)).persist(StorageLevel.MEMORY_AND_DISK)
+        nf_accounts = sources.nf_accounts if soat else None
+        feed = account_status(sources.accounts, sources.analyses, sources.payments, nf_accounts, soat).filter(~is_nf())
+        if nf_accounts is not None:
+            feed = feed.unionByName(status.account_status_nf(nf_accounts))
+        registry, queues, statuses = replay_captures(
+            rows, runs, own.registry, own.queue_history, own.status_history, sources.accounts,
+            status.resolve_status_ids(feed, sources.status_codes), sources.letter_entries if soat else None,
+            PRODUCT_RULES[product], actor_id, by_person_type=not soat, cut=_cut)
+        rows.unpersist()
+        results.append((TrackedState(registry, queues, statuses),
+                        current_view(registry, queues, statuses, sources.status_codes, product)))
+    return _with_products(state, results, products)
 
 
 def run_products(spark: SparkSession, rows: DataFrame, state: TrackedState, sources: Sources,
@@ -223,6 +273,12 @@ def run_products(spark: SparkSession, rows: DataFrame, state: TrackedState, sour
     with ThreadPoolExecutor(max_workers=len(products)) as pool:
         results = list(pool.map(
             lambda p: run_cycle(spark, rows, state, sources, p, as_of), products))
+    return _with_products(state, results, products)
+
+
+def _with_products(state: TrackedState, results: list[tuple[TrackedState, DataFrame]],
+                   products: tuple[str, ...]) -> tuple[TrackedState, DataFrame]:
+    """``state`` with the rows of ``products`` replaced by their new tables, and the new views together."""
     registry = state.registry.filter(~F.col("product").isin(*products)).select(
         *history.REGISTRY_COLUMNS)
     qh = state.queue_history.filter(~F.col("product").isin(*products)).select(
