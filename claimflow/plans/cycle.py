@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
@@ -46,6 +47,9 @@ from claimflow.session import shared_checkpoint_dir
 from claimflow.sources.tables import Tables
 from claimflow.sources.versions import output_folder
 
+#: How long after a capture its pass runs.
+RUN_DELAY = dt.timedelta(minutes=30)
+
 
 @dataclass
 class TrackedState:
@@ -181,6 +185,21 @@ def queue_cycle(spark: SparkSession, root: str, product: str, *,
     return store.view()
 
 
+def capture_runs(work_queue: DataFrame, delay: dt.timedelta = RUN_DELAY) -> list[tuple[int, dt.datetime]]:
+    """Every capture's id, in order, with the time its pass runs: ``delay`` after it was taken."""
+    taken = work_queue.groupBy("snapshot_id").agg(F.max("captured_at").alias("at")).orderBy("snapshot_id")
+    return [(row["snapshot_id"], row["at"] + delay) for row in taken.collect()]
+
+
+def capture_replay_history(spark: SparkSession, root: str) -> DataFrame:
+    """The queue history of both products after a daily pass over each capture of the extract, in order."""
+    t = Tables(spark, root)
+    runs = capture_runs(t.work_queue)
+    sources = replace(Sources.from_tables(t), letter_entries=waiting_letters(t, runs[-1][1]) if runs else None)
+    state, _ = replay_products(spark, t.work_queue, runs, TrackedState(t.tracked_accounts, t.queue_history, t.status_history), sources)
+    return state.queue_history.select(*history.HISTORY_COLUMNS)
+
+
 def queue_cycle_soat(spark: SparkSession, root: str, **kw) -> DataFrame:
     """Daily SOAT pass; returns the current-state table it publishes."""
     return queue_cycle(spark, root, SOAT, **kw)
@@ -194,47 +213,48 @@ def queue_cycle_ape(spark: SparkSession, root: str, **kw) -> DataFrame:
 class StateStore:
     """The tracked tables and the published view of all products, in versions under one base folder.
 
-    A version is published by one record that names the folders of all its tables and the last
-    capture in it.  A job that dies before it writes that record leaves the previous version
+    A version is published by one record that names the folders of all its tables and the captures
+    applied in it.  A job that dies before it writes that record leaves the previous version
     whole, whichever tables it had written.
     """
 
-    RECORD = "version long, registry string, queue_history string, status_history string, current_view string, last_capture long"
+    TABLES = ("registry", "queue_history", "status_history")
+    RECORD = ("version long, registry string, queue_history string, status_history string, current_view string, "
+              "captures array<struct<snapshot_id long, as_of string>>")
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
 
-    def current(self) -> Row | None:
-        """The latest published record."""
+    def records(self) -> list[Row]:
+        """All published records, the latest first: one for each pass or batch of captures."""
         try:
-            records = self.spark.read.schema(self.RECORD).json(f"{self.base}/published")
+            published = self.spark.read.schema(self.RECORD).json(f"{self.base}/published")
         except AnalysisException:
-            return None
-        return records.orderBy(F.col("version").desc()).first()
+            return []
+        return published.orderBy(F.col("version").desc()).collect()
 
-    def load(self) -> TrackedState:
-        record = self.current()
-        return TrackedState(*(self.spark.read.parquet(record[name]) for name in ("registry", "queue_history", "status_history")))
+    def load(self, record: Row | None = None) -> TrackedState:
+        """The tables of a record, by default of the latest."""
+        record = record or self.records()[0]
+        return TrackedState(*(self.spark.read.parquet(record[name]) for name in self.TABLES))
 
     def view(self) -> DataFrame:
-        return self.spark.read.parquet(self.current()["current_view"])
+        """The latest published view."""
+        return self.spark.read.parquet(self.records()[0]["current_view"])
 
-    def save(self, state: TrackedState, view: DataFrame, last_capture: int | None = None) -> None:
-        """Write every table, all at once, and then publish them together."""
-        record = self.current()
-        version = record["version"] + 1 if record else 1
+    def save(self, state: TrackedState, view: DataFrame, runs: Iterable[tuple[int, dt.datetime]] = ()) -> None:
+        """Write every table, all at once, and then publish them together.  ``runs`` are all captures applied in them."""
+        version = max((record["version"] for record in self.records()), default=0) + 1
         attempt = f"{self.base}/v={version:06d}-{uuid.uuid4().hex[:12]}"
-        frames = {"registry": state.registry, "queue_history": state.queue_history,
-                  "status_history": state.status_history, "current_view": view}
+        frames = {name: getattr(state, name) for name in self.TABLES} | {"current_view": view}
         with ThreadPoolExecutor(max_workers=len(frames)) as pool:
             list(pool.map(lambda item: item[1].write.parquet(f"{attempt}/{item[0]}"), frames.items()))
-        published = self.spark.createDataFrame(
-            [(version, *(f"{attempt}/{name}" for name in frames), last_capture)], self.RECORD)
-        published.coalesce(1).write.mode("append").json(f"{self.base}/published")
+        record = (version, *(f"{attempt}/{name}" for name in frames), [(i, at.isoformat()) for i, at in runs])
+        self.spark.createDataFrame([record], self.RECORD).coalesce(1).write.mode("append").json(f"{self.base}/published")
 
 
-def replay(spark: SparkSession, work_queue: DataFrame, runs: list[tuple[int, dt.datetime]], state: TrackedState,
+def replay_products(spark: SparkSession, work_queue: DataFrame, runs: list[tuple[int, dt.datetime]], state: TrackedState,
            sources: Sources, products=(SOAT, APE), actor_id: int = ACTOR_ID) -> tuple[TrackedState, DataFrame]:
     """The state after a pass over each of the captures ``runs`` (id and run time), in that order, and its view.
 
@@ -244,8 +264,8 @@ def replay(spark: SparkSession, work_queue: DataFrame, runs: list[tuple[int, dt.
     times = spark.createDataFrame([(i, at.isoformat(sep=" ")) for i, at in runs], "snapshot_id long, at string").select(
         "snapshot_id", F.col("at").cast("timestamp_ntz").alias("as_of"))
     waiting = work_queue.filter(F.col("snapshot_id").isin([i for i, _ in runs])).join(F.broadcast(times), "snapshot_id")
-    results = []
-    for product in products:
+
+    def one(product: str) -> tuple[TrackedState, DataFrame]:
         soat = product == SOAT
         own = state.of_product(product)
         rows = captures.parse_capture_keys(waiting.filter(F.col("product") == product)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -258,8 +278,11 @@ def replay(spark: SparkSession, work_queue: DataFrame, runs: list[tuple[int, dt.
             status.resolve_status_ids(feed, sources.status_codes), sources.letter_entries if soat else None,
             PRODUCT_RULES[product], actor_id, by_person_type=not soat, cut=_cut)
         rows.unpersist()
-        results.append((TrackedState(registry, queues, statuses),
-                        current_view(registry, queues, statuses, sources.status_codes, product)))
+        return (TrackedState(registry, queues, statuses),
+                current_view(registry, queues, statuses, sources.status_codes, product))
+
+    with ThreadPoolExecutor(max_workers=len(products)) as pool:
+        results = list(pool.map(one, products))
     return _with_products(state, results, products)
 
 

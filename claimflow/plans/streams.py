@@ -7,15 +7,18 @@ source resumes from its checkpoint instead of counting rows twice.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.plans.cycle import Sources, StateStore, TrackedState
+from claimflow.plans.letters import waiting_letters
 from claimflow.plans.sql_fragments import PARSED_CAPTURES, day_first_date
 from claimflow.sources.tables import Tables, table_path
 from claimflow.sources.versions import job_folder
 from claimflow.streaming.last_document import (read_last_document_result,
                                                start_last_document_stream)
-from claimflow.streaming.snapshot_cycle import start_snapshot_cycle_stream
+from claimflow.streaming.snapshot_cycle import mark_finished, start_snapshot_cycle_stream
 
 
 def capture_files(spark: SparkSession, root: str) -> tuple[str, str]:
@@ -36,16 +39,19 @@ def stream_last_document(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_snapshot_cycle(spark: SparkSession, root: str) -> DataFrame:
-    """Daily pass applied capture by capture as captures arrive; returns the latest view."""
+    """Daily pass applied to captures as they arrive, in capture order; returns the latest view.
+
+    All captures of an extract are complete, so each is marked as finished first.
+    """
     base = job_folder(spark, "stream_snapshot_cycle", root)
     t = Tables(spark, root)
-    initial = TrackedState(t.tracked_accounts, t.queue_history, t.status_history)
-    source, pattern = capture_files(spark, root)
-    query = start_snapshot_cycle_stream(spark, source, t.work_queue, f"{base}/state",
-                                        f"{base}/checkpoint", initial, Sources.from_tables(t),
-                                        file_glob=pattern)
+    mark_finished(t.work_queue, f"{base}/finished")
+    query = start_snapshot_cycle_stream(
+        spark, f"{base}/finished", lambda: Tables(spark, root).work_queue, f"{base}/state", f"{base}/checkpoint",
+        TrackedState(t.tracked_accounts, t.queue_history, t.status_history),
+        lambda as_of: replace(Sources.from_tables(t), letter_entries=waiting_letters(t, as_of)))
     query.awaitTermination()
-    return StateStore(spark, f"{base}/state").tables["current_view"].read()
+    return StateStore(spark, f"{base}/state").view()
 
 
 # The stream's final result restated as a batch query.

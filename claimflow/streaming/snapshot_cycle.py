@@ -1,91 +1,79 @@
 """Running the daily pass for each capture as it arrives.
 
-The stream watches the capture files but only reads which captures they
-contain; each micro-batch then processes its captures in ascending order,
-reading every capture whole from the table, so a capture is never split.
-Absence of a key closes its entries, so a partial capture would close
-entries wrongly; reading it whole avoids that.
-
-State (registry, histories, published view) lives in versioned tables under
-a base folder; a capture already applied (at or below the last applied id)
-is skipped, so a replayed batch after a failure changes nothing.
+A key that a capture lacks has its entries closed, so a capture must be complete before it is
+applied.  Whoever writes captures therefore marks each one after its last file
+(:func:`mark_finished`), and the stream reads these marks, not the captures' files.  Each batch
+opens the capture table anew and applies all captures that are marked, in their order, in one
+replay.
+
+The tracked tables lie in a :class:`~claimflow.plans.cycle.StateStore`, whose record also tells
+which captures they hold.  So a batch that is repeated after a failure applies nothing twice.  If a
+capture is marked after a later one was applied, the replay starts again from the last version
+without the later one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimflow.plans.cycle import Sources, StateStore, TrackedState, run_products
-from claimflow.sources.schemas import SCHEMAS
-from claimflow.sources.versions import VersionedTable
+from claimflow.plans.cycle import RUN_DELAY, Sources, StateStore, TrackedState, replay_products
 
-APPLIED_SCHEMA = "snapshot_id long, as_of timestamp_ntz"
+MARK_SCHEMA = "snapshot_id long, captured_at timestamp_ntz"
 
 
-class CaptureLog:
-    """Which captures have been applied (a versioned one-column table)."""
+def mark_finished(captures: DataFrame, marks: str) -> None:
+    """Mark all captures in the rows ``captures`` (``snapshot_id``, ``captured_at``) as complete."""
+    captures.groupBy("snapshot_id").agg(F.max("captured_at").alias("captured_at")).coalesce(1).write.mode("append").parquet(marks)
 
-    def __init__(self, spark: SparkSession, base: str):
-        self.table = VersionedTable(spark, f"{base.rstrip('/')}/applied")
-        self.spark = spark
 
-    def last_applied(self) -> int | None:
-        if self.table.current_version() is None:
-            return None
-        return self.table.read().agg(F.max("snapshot_id")).first()[0]
+def starting_record(records: list[Row], arrived: set[int]) -> Row | None:
+    """The version from which to apply captures: the latest one that holds all applied captures before them, and no later one."""
+    applied = sorted(run["snapshot_id"] for run in records[0]["captures"]) if records else []
+    usable = [record for record in records if (held := sorted(run["snapshot_id"] for run in record["captures"]))
+              == applied[:len(held)] and (not held or held[-1] < min(arrived))]
+    return max(usable, key=lambda record: (len(record["captures"]), record["version"]), default=None)
 
-    def record(self, snapshot_id: int, as_of: dt.datetime) -> None:
-        prior = (self.table.read() if self.table.current_version() is not None
-                 else self.spark.createDataFrame([], APPLIED_SCHEMA))
-        entry = self.spark.createDataFrame([(snapshot_id, as_of)], APPLIED_SCHEMA)
-        self.table.write_next(prior.unionByName(entry))
 
+def apply_captures(spark: SparkSession, work_queue: DataFrame, arrived: dict[int, dt.datetime], store: StateStore,
+                   initial: TrackedState, sources: Callable[[dt.datetime], Sources]) -> None:
+    """Apply the captures ``arrived`` (id and run time) that the store lacks, and publish the next version."""
+    records = store.records()
+    applied = {run["snapshot_id"]: dt.datetime.fromisoformat(run["as_of"]) for run in records[0]["captures"]} if records else {}
+    new = {i: at for i, at in arrived.items() if i not in applied}
+    if not new:
+        return
+    start = starting_record(records, set(new))
+    held = {run["snapshot_id"] for run in start["captures"]} if start else set()
+    every = sorted((applied | new).items())
+    runs = [(i, at) for i, at in every if i not in held]
+    state, view = replay_products(spark, work_queue, runs, store.load(start) if start else initial, sources(runs[-1][1]))
+    store.save(state, view, every)
 
-def apply_capture(spark: SparkSession, work_queue: DataFrame, snapshot_id: int,
-                  as_of: dt.datetime, store: StateStore, log: CaptureLog,
-                  initial: TrackedState, sources: Sources) -> None:
-    """Apply one whole capture to the stored state and publish the next versions."""
-    state = store.load() if store.initialized() else initial
-    rows = work_queue.filter(F.col("snapshot_id") == F.lit(snapshot_id))
-    nxt, view = run_products(spark, rows, state, sources, as_of)
-    store.save(nxt, view)
-    log.record(snapshot_id, as_of)
 
-
-def start_snapshot_cycle_stream(spark: SparkSession, capture_source: str, work_queue: DataFrame,
+def start_snapshot_cycle_stream(spark: SparkSession, marks: str, work_queue: Callable[[], DataFrame],
                                 base: str, checkpoint: str, initial: TrackedState,
-                                sources: Sources, run_delay: dt.timedelta = dt.timedelta(minutes=30),
-                                file_glob: str | None = None,
+                                sources: Callable[[dt.datetime], Sources], run_delay: dt.timedelta = RUN_DELAY,
                                 available_now: bool = True) -> StreamingQuery:
-    """Start the per-capture pass over captures arriving under ``capture_source``.
+    """Start the daily pass over captures as they are marked in the folder ``marks``.
 
-    Each capture runs at its capture time plus ``run_delay``.
+    ``work_queue`` opens the capture table and ``sources`` the other tables as of a run time.
+    ``initial`` is the state before the first capture.  Each capture runs at its capture time plus
+    ``run_delay``.
     """
     store = StateStore(spark, base)
-    log = CaptureLog(spark, base)
-    reader = spark.readStream.schema(SCHEMAS["work_queue"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    arrivals = reader.parquet(capture_source).select("snapshot_id", "captured_at")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # One row per capture id in the batch: bounded by the captures that arrived.
-        caps = (batch.groupBy("snapshot_id").agg(F.max("captured_at").alias("at"))
-                .orderBy("snapshot_id").collect())
-        ready = sources.with_status_feeds(spark) if caps else sources
-        for row in caps:
-            done = log.last_applied()
-            if done is not None and row["snapshot_id"] <= done:
-                continue
-            apply_capture(spark, work_queue, row["snapshot_id"], row["at"] + run_delay, store,
-                          log, initial, ready)
-
-    writer = (arrivals.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(process))
+        # One row for each capture that was marked.
+        arrived = {row["snapshot_id"]: row["captured_at"] + run_delay for row in batch.collect()}
+        apply_captures(spark, work_queue(), arrived, store, initial, sources)
+
+    writer = (spark.readStream.schema(MARK_SCHEMA).parquet(marks).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(process))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="5 minutes")
     return writer.start()

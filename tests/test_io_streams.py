@@ -54,58 +54,6 @@ def test_export_report_csv_round_trip(spark, odd, scratch):
         assert fh.readline().strip() == "claimant_id,claimant_name,total,worked,pending"
 
 
-def test_capture_stream_with_restart_equals_batch_passes(spark, odd, scratch):
-    import datetime as dt
-    import glob
-    import shutil
-
-    from claimflow.operators.history import HISTORY_COLUMNS, REGISTRY_COLUMNS
-    from claimflow.operators.status import STATUS_HISTORY_COLUMNS
-    from claimflow.plans.cycle import Sources, StateStore, TrackedState, run_products
-    from claimflow.sources.tables import Tables
-    from claimflow.streaming.snapshot_cycle import start_snapshot_cycle_stream
-
-    t = Tables(spark, odd)
-    ids = sorted(r[0] for r in t.work_queue.select("snapshot_id").distinct().collect())[-2:]
-    wq = t.work_queue.filter(F.col("snapshot_id").isin(ids))
-    initial = TrackedState(t.tracked_accounts, t.queue_history, t.status_history)
-    src = os.path.join(scratch, "arrivals")
-    os.makedirs(src)
-
-    def arrive(i, sid):
-        staged = os.path.join(scratch, f"staged{i}")
-        wq.filter(F.col("snapshot_id") == sid).coalesce(1).write.parquet(staged)
-        part = glob.glob(os.path.join(staged, "part-*.parquet"))[0]
-        shutil.copy(part, os.path.join(src, f"capture{i}.parquet"))
-
-    base, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
-    for i, sid in enumerate(ids):
-        arrive(i, sid)
-        # A new query on the same checkpoint each time: a restart between captures.
-        start_snapshot_cycle_stream(spark, src, wq, base, ckpt, initial,
-                                    Sources.from_tables(t)).awaitTermination()
-    streamed = StateStore(spark, base).load()
-
-    state = initial
-    for sid in ids:
-        rows = wq.filter(F.col("snapshot_id") == sid)
-        at = rows.agg(F.max("captured_at")).first()[0] + dt.timedelta(minutes=30)
-        nxt, _ = run_products(spark, rows, state, Sources.from_tables(t), at)
-        state = TrackedState(nxt.registry.checkpoint(), nxt.queue_history.checkpoint(),
-                             nxt.status_history.checkpoint())
-
-    def rows_of(df, cols):
-        return sorted(tuple(r) for r in df.select(*cols).collect())
-
-    assert rows_of(streamed.queue_history, HISTORY_COLUMNS) == rows_of(state.queue_history,
-                                                                       HISTORY_COLUMNS)
-    assert rows_of(streamed.status_history, STATUS_HISTORY_COLUMNS) == rows_of(
-        state.status_history, STATUS_HISTORY_COLUMNS)
-    assert rows_of(streamed.registry, REGISTRY_COLUMNS) == rows_of(state.registry,
-                                                                   REGISTRY_COLUMNS)
-    assert streamed.queue_history.count() > t.queue_history.count()
-
-
 def test_writes_never_replace_existing_folders(spark, scratch):
     import pytest
     from pyspark.errors import AnalysisException

@@ -1,4 +1,6 @@
-from claimflow.operators.relational import left_join_present_keys, latest_per_key, next_sequence
+from pyspark.sql import functions as F
+
+from claimflow.operators.relational import left_join_present_keys, latest_per_key, next_sequence, numbered
 
 
 def test_left_join_present_keys_equals_a_plain_left_join(spark):
@@ -23,3 +25,13 @@ def test_latest_per_key_keeps_ties_and_next_sequence_numbers_after_them(spark):
     got = sorted(tuple(r) for r in next_sequence(hist, new, ["k"], ["tag"]).select("k", "tag", "seq")
                  .collect())
     assert got == [(1, "a", 4), (1, "b", 5), (3, "c", 1)]
+
+
+def test_numbers_are_the_same_when_a_large_key_is_cut_into_days(spark):
+    """One made-up key has most rows; some have no time, and days have from none to many rows."""
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(99).alias("k"), "id",
+        F.when(F.col("id") % 50 != 0, F.expr("timestamp_ntz'2024-01-01 05:00' + make_dt_interval(0, int(id * id % 2000))")).alias("at"))
+    plain = numbered(rows, ["k"], ["at", "id"], "n")
+    cut = numbered(rows, ["k"], ["at", "id"], "n", stretch=F.to_date("at"))
+    assert sorted((r.id, r.n) for r in cut.collect()) == sorted((r.id, r.n) for r in plain.collect())
