@@ -110,6 +110,9 @@ def _pieces(path: str, length: int, end_id: int):
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
                     pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()))],
                     ["doc_id", "piece", "start", "length", "ids_crc32", "row", "place"])
+        # Other tasks use this process next, and would carry what the encoder holds.
+        del encoder
+        _encoder.cache_clear()
     return run
 
 

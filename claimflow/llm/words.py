@@ -121,7 +121,7 @@ def hash_without_each(codes: np.ndarray) -> tuple[np.uint64, np.ndarray]:
     return mix(sums[-1:])[0], mix(sums[:-1] + (sums[-1] - sums[1:]) * inverse[1])
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", most: int = 1 << 20):
+def slices(batch: pa.RecordBatch, column: str = "text", most: int = 1 << 18):
     """Cut a batch into runs of rows with about ``most`` bytes of ``column`` (one row at least).
 
     Hashing holds several 8-byte numbers for each byte of text; short runs keep that small.
