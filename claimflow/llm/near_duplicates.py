@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.components import connected_components
-from claimflow.llm.storage import saved
+from claimflow.llm.storage import discard, saved
 from claimflow.llm.words import hash_runs, hash_words, mix, slices
 
 SHINGLE_WORDS = 5
@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
     filled = sketches.where("n_shingles > 0")
     classes = filled.groupBy(*key).agg(F.min("doc_id").alias("class_id"),
                                        F.min_by("bands", "doc_id").alias("bands"))
-    classes = saved(classes, "classes")
+    classes = sized = saved(classes, "classes")
 
     banded = classes.where("class_id IS NOT NULL").select("class_id", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("class_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
@@ -208,7 +208,10 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
         *key, F.coalesce("component", "class_id").alias("component_id"))
     named = filled.drop("bands").join(classes, key).select("doc_id", "n_shingles", "component_id")
     blank = sketches.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return named.union(blank).withColumn("kept", F.expr("doc_id <=> component_id"))
+    found = saved(named.union(blank).withColumn("kept", F.expr("doc_id <=> component_id")), "near-duplicates")
+    for table in (sketches, sized, members):
+        discard(table)
+    return found
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
