@@ -74,7 +74,9 @@ class Encoder:
         hashes, first, inverse = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.words) > REMEMBERED:
             self.forget()
-        new = ~np.isin(hashes, self.words, assume_unique=True)
+        at = np.searchsorted(self.words, hashes)
+        new = np.append(self.words, np.uint64(0))[at] != hashes
+        new |= at == len(self.words)
         raw = data.tobytes()
         if new.any():
             self._learn(hashes[new], [raw[starts[i]:ends[i]].decode() for i in first[new]])
@@ -98,7 +100,7 @@ def _pieces(path: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, count = _encoder(path), 0
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=1 << 20):
                 rows = []
                 for doc_id, place, ids in zip(part.column("doc_id").to_pylist(), part.column("place").to_pylist(),
                                               encoder.encode(part.column("text"))):
