@@ -61,14 +61,6 @@ def with_parsed_key(df: DataFrame, text_col: str = "key_text",
     return parsed.select("*", *cols).drop("_key")
 
 
-def split_valid_keys(df: DataFrame, text_col: str = "key_text") -> tuple[DataFrame, DataFrame]:
-    """Return ``(rows with a parsed K, rejected rows)`` from one parse."""
-    parsed = with_parsed_key(df, text_col, valid_col="_valid")
-    good = parsed.filter(F.col("_valid")).drop("_valid")
-    bad = parsed.filter(~F.col("_valid")).drop("_valid", *KEY_COLUMNS)
-    return good, bad
-
-
 def format_key(claim_no: Column | str = "claim_no", claim_year: Column | str = "claim_year",
                account_no: Column | str = "account_no") -> Column:
     """Build the text form ``claim/year*account``."""
@@ -93,9 +85,3 @@ def is_nf(claim_no: Column | str = "claim_no") -> Column:
     """True for tracked NF keys (claim number at or above the offset)."""
     col = F.col(claim_no) if isinstance(claim_no, str) else claim_no
     return col >= F.lit(NF_OFFSET)
-
-
-def strip_nf_prefix(claim_text: Column | str) -> Column:
-    """``NF12/2020`` -> ``12/2020``; other text is returned unchanged."""
-    col = F.col(claim_text) if isinstance(claim_text, str) else claim_text
-    return F.when(F.upper(col).startswith("NF"), col.substr(F.lit(3), F.length(col))).otherwise(col)

@@ -21,7 +21,7 @@ from claimflow.functions.dates import today_of, wall_clock
 from claimflow.functions.keys import KEY_COLUMNS
 from claimflow.operators.captures import (latest_document_per_key, parse_capture_keys,
                                           scope_snapshot, valid_rows)
-from claimflow.operators.relational import (latest_per_key, max_per_key, next_sequence,
+from claimflow.operators.relational import (key_difference, latest_per_key, max_per_key, next_sequence,
                                             update_where)
 from claimflow.operators.rules import ENTRY_COLUMNS, Product, Rule, classify
 
@@ -223,8 +223,7 @@ def mark_orphans(registry: DataFrame, history: DataFrame, rows: DataFrame, produ
     """
     hist = of_product(history, product)
     present = valid_rows(of_product(rows, product)).select(*KEY_COLUMNS).distinct()
-    absent = (of_product(registry, product).select(*KEY_COLUMNS).distinct()
-              .join(present, KEY_COLUMNS, "left_anti"))
+    absent = key_difference(of_product(registry, product).select(*KEY_COLUMNS).distinct(), present)
     blockers = hist if any_history_blocks else hist.filter(
         (F.col("queue_id") == NO_QUEUE) & (F.col("state") != CLOSED))
     orphans = absent.join(blockers.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")

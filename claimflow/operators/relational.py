@@ -117,15 +117,6 @@ def union_entries(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def distinct_keys(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS,
-                  with_cols: Sequence[str] = ()) -> DataFrame:
-    """Distinct non-NULL keys, optionally with extra columns."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return df.filter(cond).select(*keys, *with_cols).distinct()
-
-
 def update_where(target: DataFrame, changes: DataFrame, on: Sequence[str],
                  columns: Sequence[str]) -> DataFrame:
     """Next version of ``target``: rows matching ``changes`` on ``on`` take its ``columns``.

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from claimflow.functions.dates import in_entry_window, parse_day_first, run_midnight, today_of
 from claimflow.functions.keys import KEY_COLUMNS, is_nf
 from claimflow.operators import history as h
-from claimflow.operators.relational import latest_per_key, numbered, update_where
+from claimflow.operators.relational import latest_per_key, numbered, union_entries, update_where
 from claimflow.operators.rules import Product, classify
 from claimflow.operators.status import STATUS_HISTORY_COLUMNS, STATUS_VALUE_COLUMNS
 
@@ -149,9 +149,7 @@ def _openings(rows: DataFrame, queue_history: DataFrame, letters: DataFrame | No
 
 def _one_row_each(keys: list[str], *parts: DataFrame) -> DataFrame:
     """Join tables that have one row for each key at most, in one shuffle; what a key lacks is NULL."""
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part, allowMissingColumns=True)
+    every = union_entries(*parts)
     return every.groupBy(*keys).agg(*(F.first(c, ignorenulls=True).alias(c) for c in every.columns if c not in keys))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.dates import EPOCH_TS, days_between, wall_clock
 from claimflow.functions.keys import KEY_COLUMNS, is_nf, nf_tracked_claim
 from claimflow.operators.history import LEGAL, MANAGED, PK, RETIRED, of_product
-from claimflow.operators.relational import (latest_per_key, left_join_present_keys,
+from claimflow.operators.relational import (fetch_by_keys, key_intersection, latest_per_key, left_join_present_keys,
                                             lookup_dimension, next_sequence)
 
 # Payment state of a voided disbursement.
@@ -102,8 +102,8 @@ def earliest_nf_filing(accounts: DataFrame, nf_accounts: DataFrame) -> DataFrame
 
 
 def with_effective_dates(accounts: DataFrame, analyses: DataFrame,
-                         nf_accounts: DataFrame | None, soat: bool) -> DataFrame:
-    """Accounts with ``filing_at``, ``effective_notice_at`` and ``n3_at`` added.
+                         nf_accounts: DataFrame | None, soat: bool, keys: DataFrame | None = None) -> DataFrame:
+    """Accounts (those of ``keys`` only, if given) with ``filing_at``, ``effective_notice_at`` and ``n3_at`` added.
 
     * ``n0``: client notice, else the first analysis's document, else notice.
     * ``n1``: the notice when ``n0`` is after the filing, else ``n0``.
@@ -114,11 +114,17 @@ def with_effective_dates(accounts: DataFrame, analyses: DataFrame,
     * effective notice: the notice when ``n2`` is more than six days earlier.
     * ``n3``: the same tolerance applied to ``n1``; it feeds the last document.
     """
+    twins = accounts
+    if keys is not None:
+        accounts, analyses = key_intersection(accounts, keys), key_intersection(analyses, keys)
+        twins = fetch_by_keys(twins, accounts, ["invoice_no", "claimant_id"])
+        if nf_accounts is not None:
+            nf_accounts = fetch_by_keys(nf_accounts, accounts, ["invoice_no", "notice_at"])
     # Invoice, claimant and notice may be NULL on many accounts; those rows skip the
     # twin lookups instead of all landing in one shuffle task.
     acc = left_join_present_keys(
         accounts.join(first_analysis(analyses).drop("first_analysis_id"), KEY_COLUMNS, "left"),
-        migrated_filings(accounts), ["invoice_no", "claimant_id"])
+        migrated_filings(twins), ["invoice_no", "claimant_id"])
     if soat and nf_accounts is not None:
         acc = left_join_present_keys(acc, nf_filings(nf_accounts), ["invoice_no", "notice_at"])
     else:
@@ -160,9 +166,11 @@ def nearest_before_payment(candidates: list[Column], paid_at: Column) -> Column:
 
 
 def status_rows(accounts: DataFrame, analyses: DataFrame, payments: DataFrame,
-                nf_accounts: DataFrame | None, soat: bool) -> DataFrame:
+                nf_accounts: DataFrame | None, soat: bool, keys: DataFrame | None = None) -> DataFrame:
     """Per active account and analysis: dates plus ``last_document_at`` (before defaults)."""
-    eff = with_effective_dates(accounts, analyses, nf_accounts, soat)
+    eff = with_effective_dates(accounts, analyses, nf_accounts, soat, keys)
+    if keys is not None:
+        analyses = key_intersection(analyses, keys)
     rows = account_payments(eff, analyses, payments,
                             keep=("status_code", "objection", "response_at", "filing_at",
                                   "effective_notice_at", "n3_at"))
@@ -179,9 +187,12 @@ def last_document_date(accounts: DataFrame, analyses: DataFrame, payments: DataF
 
 
 def account_status(accounts: DataFrame, analyses: DataFrame, payments: DataFrame,
-                   nf_accounts: DataFrame | None, soat: bool) -> DataFrame:
-    """The status feed: one row per active account and analysis, defaults filled."""
-    rows = status_rows(accounts, analyses, payments, nf_accounts, soat)
+                   nf_accounts: DataFrame | None, soat: bool, keys: DataFrame | None = None) -> DataFrame:
+    """The status feed: one row per active account and analysis, defaults filled.
+
+    With ``keys`` only those accounts are derived; of the others, only their migrated and NF twins are read.
+    """
+    rows = status_rows(accounts, analyses, payments, nf_accounts, soat, keys)
     return rows.select(
         *KEY_COLUMNS, "status_code", F.col("effective_notice_at").alias("notice_at"),
         F.col("filing_at").alias("filed_at"), "last_document_at",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.keys import KEY_COLUMNS
 from claimflow.operators import status
 from claimflow.operators.publish import current_view
+from claimflow.operators.relational import key_intersection
 from claimflow.plans.defaults import APE, AS_OF, SOAT
 from claimflow.sources.tables import Tables
 from claimflow.sources.versions import publish_changes, publish_table
@@ -69,7 +70,7 @@ def load_nf_status(spark: SparkSession, root: str, *, as_of: dt.datetime = AS_OF
     """NF status rows to append for tracked NF keys whose status changed."""
     t = Tables(spark, root)
     tracked = t.tracked_accounts.filter(F.col("product") == SOAT).select(*KEY_COLUMNS)
-    derived = status.account_status_nf(t.nf_accounts).join(tracked, KEY_COLUMNS, "left_semi")
+    derived = key_intersection(status.account_status_nf(t.nf_accounts), tracked)
     appended = status.load_status(t.status_history, derived, t.status_codes, SOAT, as_of,
                                   per_analysis=False)
     rows = appended.select(*PK, *status.STATUS_VALUE_COLUMNS, "recorded_at", "state", "seq")
@@ -86,9 +87,8 @@ def derive_status(registry: DataFrame, statuses: DataFrame, accounts: DataFrame,
     """
     soat = product == SOAT
     keys = status.refresh_keys(registry, statuses, product)
-    if feed is None:
-        feed = status.account_status(accounts, analyses, payments, nf_accounts, soat)
-    rows = feed.join(keys, KEY_COLUMNS, "left_semi")
+    rows = (status.account_status(accounts, analyses, payments, nf_accounts, soat, keys) if feed is None
+            else key_intersection(feed, keys))
     if soat and nf_accounts is not None:
         nf_keys = status.nf_refresh_keys(registry, product)
         rows = rows.unionByName(
@@ -97,14 +97,19 @@ def derive_status(registry: DataFrame, statuses: DataFrame, accounts: DataFrame,
 
 
 def status_refresh(spark: SparkSession, root: str, product: str,
-                   as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Status rows to append after deriving every eligible key of ``product``."""
+                   as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
+    """Status rows appended after deriving every eligible key of ``product``.
+
+    The status history with these rows is written as the next version under ``out``.
+    """
     t = Tables(spark, root)
     nf = t.nf_accounts if product == SOAT else None
     derived = derive_status(t.tracked_accounts, t.status_history, t.claim_accounts,
                             t.account_analyses, t.disbursements, nf, product)
-    return status.load_status(t.status_history, derived, t.status_codes, product, as_of,
-                              per_analysis=True)
+    appended = status.load_status(t.status_history, derived, t.status_codes, product, as_of,
+                                  per_analysis=True)
+    return publish_changes(spark, "status_refresh", root, appended,
+                           lambda new: t.status_history.unionByName(new), out)
 
 
 def status_refresh_soat(spark: SparkSession, root: str, **kw) -> DataFrame:

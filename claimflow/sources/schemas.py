@@ -69,6 +69,3 @@ SCHEMAS: dict[str, StructType] = {
                            ("unit_price", MONEY), ("quantity", I), ("payable", MONEY)),
 }
 
-QUARANTINE_FIELDS = [StructField("reject_reason", S)]
-BOOL = BooleanType()
-DATE = DateType()
