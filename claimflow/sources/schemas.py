@@ -6,7 +6,7 @@ extract fails at the scan instead of producing silently wrong joins.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DecimalType, IntegerType,
+from pyspark.sql.types import (ArrayType, DecimalType, IntegerType,
                                LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
