@@ -16,7 +16,7 @@ from claimflow.plans.letters import waiting_letters
 from claimflow.plans.sql_fragments import PARSED_CAPTURES, day_first_date
 from claimflow.sources.tables import Tables, table_path
 from claimflow.sources.versions import job_folder
-from claimflow.streaming.last_document import (read_last_document_result,
+from claimflow.streaming.last_document import (compact_last_document_result, read_last_document_result,
                                                start_last_document_stream)
 from claimflow.streaming.snapshot_cycle import mark_finished, start_snapshot_cycle_stream
 
@@ -35,6 +35,7 @@ def stream_last_document(spark: SparkSession, root: str) -> DataFrame:
     query = start_last_document_stream(spark, source, f"{base}/out", f"{base}/checkpoint",
                                        file_glob=pattern)
     query.awaitTermination()
+    compact_last_document_result(spark, f"{base}/out")
     return read_last_document_result(spark, f"{base}/out")
 
 

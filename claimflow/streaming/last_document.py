@@ -11,7 +11,8 @@ rows are written to a folder of their own attempt,
 ``(batch, attempt)`` appended to ``<out>/commits``.  Nothing is overwritten:
 a batch that dies mid-write leaves an uncommitted attempt that readers ignore,
 and a replayed batch (same id, same rows) adds an equal attempt.  The current
-result is, per key, the row of its latest committed batch.
+result is, per key, the row of its latest committed batch; compacting writes it down, so that
+reads start from there.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from claimflow.functions.dates import parse_day_first
 from claimflow.functions.keys import KEY_COLUMNS
 from claimflow.operators.captures import valid_rows
+from claimflow.operators.relational import union_entries
 from claimflow.sources.schemas import SCHEMAS
+from claimflow.sources.versions import VersionedTable
 
 PK = ["product", *KEY_COLUMNS]
 RESULT_COLUMNS = [*PK, "last_document_date", "dated_rows"]
@@ -69,13 +72,40 @@ def start_last_document_stream(spark: SparkSession, source: str, out: str, check
     return writer.start()
 
 
+def _commits(spark: SparkSession, out: str) -> DataFrame:
+    """One attempt for each finished batch."""
+    return spark.read.schema(COMMIT_SCHEMA).json(f"{out}/commits").groupBy("batch").agg(F.max("attempt").alias("attempt"))
+
+
+def _latest_updates(spark: SparkSession, out: str, results: VersionedTable) -> tuple[DataFrame, int | None]:
+    """Each key's latest row with its ``batch``, and the last finished batch."""
+    compacted = results.read() if results.current_version() else None
+    done = compacted.agg(F.max("batch")).first()[0] if compacted is not None else None
+    # Bounded by the batches since the last compaction.
+    waiting = [(row["batch"], row["attempt"]) for row in
+               _commits(spark, out).filter(F.col("batch") > (-1 if done is None else done)).collect()]
+    parts = [spark.read.parquet(f"{out}/updates/batch={batch}/attempt={attempt}").select(
+        *RESULT_COLUMNS, F.lit(batch).cast("long").alias("batch")) for batch, attempt in waiting]
+    if compacted is not None:
+        parts.append(compacted.select(*RESULT_COLUMNS, "batch"))
+    latest = union_entries(*parts).groupBy(*PK).agg(
+        F.max_by(F.struct("last_document_date", "dated_rows", "batch"), F.col("batch")).alias("_r"))
+    return latest.select(*PK, "_r.*"), max((batch for batch, _ in waiting), default=None)
+
+
+def compact_last_document_result(spark: SparkSession, out: str) -> None:
+    """Write each key's latest row as the next version of ``<out>/current``.
+
+    A later read takes that version and the batches since, however many ever ran.  Compacting is
+    safe at any time: nothing is deleted, and a version is published only once it is whole.
+    """
+    results = VersionedTable(spark, f"{out}/current")
+    latest, last = _latest_updates(spark, out, results)
+    if last is not None:
+        results.write_next(latest)
+
+
 def read_last_document_result(spark: SparkSession, out: str) -> DataFrame:
     """The stream's current result: each key's row from its latest committed batch."""
-    # One commit row per finished batch attempt: bounded by the number of batches.
-    commits = (spark.read.schema(COMMIT_SCHEMA).json(f"{out}/commits")
-               .groupBy("batch").agg(F.max("attempt").alias("attempt")))
-    updates = (spark.read.parquet(f"{out}/updates")
-               .join(F.broadcast(commits), ["batch", "attempt"], "left_semi"))
-    latest = updates.groupBy(*PK).agg(
-        F.max_by(F.struct("last_document_date", "dated_rows"), F.col("batch")).alias("_r"))
-    return latest.select(*PK, "_r.last_document_date", "_r.dated_rows")
+    latest, _ = _latest_updates(spark, out, VersionedTable(spark, f"{out}/current"))
+    return latest.select(*RESULT_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimflow.plans import io, streams
 from claimflow.sources.export import export_csv
 from claimflow.sources.tables import read_table
-from claimflow.streaming.last_document import (document_dates, read_last_document_result,
+from claimflow.streaming.last_document import (compact_last_document_result, document_dates, read_last_document_result,
                                                start_last_document_stream)
 from tests.compare import assert_same
 
@@ -27,6 +27,12 @@ def test_stream_restart_and_batch_split_equal_batch(spark, odd, scratch):
     # A restart over the same checkpoint must not count any row again.
     again = start_last_document_stream(spark, src, out, ckpt, max_files_per_trigger=2)
     again.awaitTermination()
+    # Compacting between reads changes no result, and a later read needs no earlier batch.
+    before = sorted(map(tuple, read_last_document_result(spark, out).collect()))
+    compact_last_document_result(spark, out)
+    os.rename(os.path.join(out, "updates"), os.path.join(out, "updates-moved"))
+    assert before == sorted(map(tuple, read_last_document_result(spark, out).collect()))
+    os.rename(os.path.join(out, "updates-moved"), os.path.join(out, "updates"))
     result = read_last_document_result(spark, out)
     expected = document_dates(wq)
     assert result.exceptAll(expected).count() == 0
