@@ -21,7 +21,9 @@ def target_units(weights: DataFrame, period: int = PERIOD) -> DataFrame:
     """Round positive ``weight`` of each ``source`` to whole ``units`` that add up to the period.
 
     Largest remainders are rounded up.  Every source gets at least one unit; where there are
-    too many sources for that, the period is their number times four.
+    too many sources for that, the period is their number times four.  ``filled`` is the part of
+    its units that a source is due, so that its share can be exact: a source with a millionth of
+    the weight runs once in a period of 1000, in a thousandth of a block.
     """
     everything = Window.partitionBy()
     share = F.col("weight") / F.sum("weight").over(everything)
@@ -30,7 +32,8 @@ def target_units(weights: DataFrame, period: int = PERIOD) -> DataFrame:
         "exact", F.expr("share * (period - count(*) over ())")).withColumn("least", F.floor("exact") + 1)
     left = F.col("period") - F.sum("least").over(everything)
     order = F.row_number().over(Window.orderBy((F.col("exact") - F.floor("exact")).desc(), "source"))
-    return spread.select("source", "period", (F.col("least") + F.when(order <= left, 1).otherwise(0)).alias("units"))
+    return spread.withColumn("units", F.col("least") + F.when(order <= left, 1).otherwise(0)).select(
+        "source", "period", "units", F.expr("share * period / units").alias("filled"))
 
 
 def _earliest_deadline_first(units: Column, period: Column) -> Column:
@@ -54,13 +57,13 @@ def _earliest_deadline_first(units: Column, period: Column) -> Column:
 
 
 def schedule(units: DataFrame) -> DataFrame:
-    """One period of the order: ``source``, ``turn`` (its blocks so far), ``slot``, ``units``, ``period``."""
-    row = units.agg(F.sort_array(F.collect_list(F.struct("source", "units"))).alias("sources"),
+    """One period of the order: ``source``, ``turn`` (its blocks so far), ``slot``, ``units``, ``filled``, ``period``."""
+    row = units.agg(F.sort_array(F.collect_list(F.struct("source", "units", "filled"))).alias("sources"),
                     F.first("period").alias("period"))
     slots = row.select("sources", "period", F.posexplode(_earliest_deadline_first(
         F.col("sources.units"), F.col("period"))).alias("slot", "i"))
     placed = slots.select(F.expr("sources[i].source").alias("source"), F.expr("sources[i].units").alias("units"),
-                          "slot", "period")
+                          F.expr("sources[i].filled").alias("filled"), "slot", "period")
     return placed.withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1)
 
 
@@ -69,11 +72,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *,
     """Order the documents so that every stretch of the corpus has the sources in their target shares.
 
     A source's documents, shuffled by a hash, form one stream that starts again at its end and is
-    cut into blocks of ``block_chars`` characters; a document belongs to the block in which it
-    begins.  So a small source fills its blocks too, if need be with several epochs in one.  The
-    blocks of all sources are interleaved by release times and deadlines.  Every document appears.
-    The mix ends when each source has been used up once.  A source without any text has one
-    epoch in each block.
+    cut into blocks; a document belongs to the block in which it begins.  So a small source fills
+    its blocks too, if need be with several epochs in one.  A block has about ``block_chars``
+    characters, and fewer where a source is due less than a block in each ``period`` of blocks (one
+    character at least).  The blocks of all sources are interleaved by release times and deadlines.
+    Every document appears.  The mix ends when each source has been used up once.  The documents of
+    a source without any text appear once.
 
     ``weights`` gives a positive target weight to each source, the null source included (key
     None); by default a source weighs its characters to the power 0.7.  Sources without a weight
@@ -101,11 +105,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *,
         weight = F.when(same, F.lit(float(value))).otherwise(weight)
     order = schedule(target_units(totals.select("source", weight.alias("weight")), period))
     turns = order.groupBy("source").agg(F.array_sort(F.collect_list(F.struct("turn", "slot"))).alias("mix_turns"),
-                                        F.first("units").alias("mix_units"), F.first("period").alias("mix_period"))
+                                        F.first("units").alias("mix_units"), F.first("period").alias("mix_period"),
+                                        F.expr(f"greatest(1, cast(round({block_chars} * first(filled)) AS bigint))").alias("mix_chars"))
     slot = lambda run: F.expr(
         f"({run}) div mix_units * mix_period + mix_turns[cast(({run}) % mix_units as int)].slot")
-    plan = totals.withColumn("mix_total", F.when(F.col("total") > 0, F.col("total")).otherwise(block_chars)).join(
-        turns, "source").withColumn("mix_end", F.max(slot(f"(mix_total - 1) div {block_chars}")).over(
+    plan = totals.withColumn("mix_empty", F.col("total") == 0).withColumn("mix_total", F.greatest("total", F.lit(1))).join(
+        turns, "source").withColumn("mix_end", F.max(slot("(mix_total - 1) div mix_chars")).over(
             Window.partitionBy())).withColumnRenamed("source", "mix_source").drop("total")
 
     within = Window.partitionBy("mix_source", "mix_part").orderBy("mix_hash").rowsBetween(Window.unboundedPreceding, -1)
@@ -113,9 +118,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *,
     placed = numbered.join(starts, ["mix_source", "mix_part"]).join(F.broadcast(plan), "mix_source").withColumn(
         "mix_begin", F.least(F.col("mix_start") + F.col("mix_offset"), F.col("mix_total") - 1))
     # A short text may come very often, so its epochs are listed in runs of bounded length.
-    last = F.expr(f"greatest(0, ((mix_end div mix_period + 1) * mix_units * {block_chars} - 1 - mix_begin) div mix_total)")
+    last = F.expr("if(mix_empty, 0, greatest(0, ((mix_end div mix_period + 1) * mix_units * mix_chars - 1 - mix_begin) div mix_total))")
     runs = placed.withColumn("mix_last", last).withColumn("mix_run", F.explode(F.expr(f"sequence(0, mix_last, {EPOCHS})")))
     epochs = runs.withColumn("mix_epoch", F.explode(F.expr(f"sequence(mix_run, least(mix_run + {EPOCHS - 1}, mix_last))")))
-    return epochs.withColumn("mix_block", F.expr(f"(mix_begin + mix_epoch * mix_total) div {block_chars}")).withColumn(
+    return epochs.withColumn("mix_block", F.expr("(mix_begin + mix_epoch * mix_total) div mix_chars")).withColumn(
         "mix_slot", slot("mix_block")).where("mix_slot <= mix_end").select(
         *(F.col(f"`{name}`") for name in docs.columns), F.col("mix_epoch").cast("int"), "mix_slot")
