@@ -23,6 +23,8 @@ BAND_ROWS = 5
 BLOCK = 1000
 #: Documents of a large candidate group that are compared with each of its blocks.
 PIVOTS = 16
+#: Tasks that the documents of one large candidate group are spread over when facts about it are added.
+SPREAD = 256
 
 _SEEDS = np.random.Generator(np.random.PCG64(11)).integers(
     1, 1 << 32, (3, BANDS * BAND_ROWS), dtype=np.uint64).astype(np.uint32)
@@ -126,11 +128,20 @@ def _block_links(percent: int, rest: bool):
         block = block.drop_duplicates("doc_id")
         sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
         ids = block["doc_id"].to_numpy()
-        found = links(sets, percent, np.flatnonzero(block["probe"].to_numpy()), rest)
+        # A group that fits in one block comes without pivots; its first documents serve as such.
+        first = np.flatnonzero(block["probe"].to_numpy()) if not rest or block["probe"].any() else np.arange(min(PIVOTS, len(ids)))
+        found = links(sets, percent, first, rest)
         return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
     return run
 
 
+def _with_facts(members: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """Add a row of ``facts`` about each large cluster to its members, without gathering them in one task."""
+    spread = facts.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return members.withColumn("spread", F.expr(f"cast(pmod(xxhash64(doc_id, 3), {SPREAD}) AS int)")).join(
+        spread, ["cluster", "spread"], how).drop("spread")
+
+
 def _linked(members: DataFrame, percent: int) -> DataFrame:
     """Edges that connect exactly the similar sets of each cluster.
 
@@ -138,10 +149,10 @@ def _linked(members: DataFrame, percent: int) -> DataFrame:
     which ties most of a group of copies together.  What is still outside the cluster's largest
     component is then compared with every block; pairs inside that component need no comparison.
     """
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("n"))
-    members = members.join(sizes, "cluster").withColumns({
-        "blocks": F.ceil(F.col("n") / BLOCK).cast("int"),
-        "probe": F.expr(f"pmod(xxhash64(doc_id), n) < {PIVOTS}")})
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+    members = _with_facts(members, sizes, "left").withColumns({
+        "blocks": F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1)).cast("int"),
+        "probe": F.expr(f"coalesce(pmod(xxhash64(doc_id), n) < {PIVOTS}, false)")})
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_block = F.expr("pmod(xxhash64(doc_id, 1), blocks)").cast("int")
     edges = saved(
@@ -158,7 +169,7 @@ def _linked(members: DataFrame, percent: int) -> DataFrame:
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("all"),
         F.max("count").alias("in_largest")).withColumn(
         "probes", F.ceil((F.col("all") - F.col("in_largest")) / BLOCK).cast("int"))
-    large = large.join(largest.where("probes > 0"), "cluster").withColumn("probe", F.expr("component <> largest"))
+    large = _with_facts(large, largest.where("probes > 0"), "inner").withColumn("probe", F.expr("component <> largest"))
     every_probe = F.sequence(F.lit(0), F.col("probes") - 1)
     targets = large.withColumn("probe", F.lit(False)).withColumn("block", own_block).withColumn(
         "with", F.explode(every_probe))
