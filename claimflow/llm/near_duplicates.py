@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,35 +81,45 @@ def _shingle_sets(k: int):
         for batch in batches:
             for part in slices(batch):
                 words, bounds = hash_words(part.column("text"))
-                sets = [_shingles(words[a:b], k).tobytes() for a, b in zip(bounds, bounds[1:])]
-                yield pa.record_batch([part.column("doc_id"), part.column("cluster"),
-                                       pa.array(sets, pa.binary())], ["doc_id", "cluster", "shingles"])
+                sets = [_shingles(words[a:b], k) for a, b in zip(bounds, bounds[1:])]
+                signatures = [_signature(own).astype(np.uint8).tobytes() for own in sets]
+                yield pa.record_batch([part.column("doc_id"), part.column("cluster"), pa.array(signatures, pa.binary()),
+                                       pa.array([own.tobytes() for own in sets], pa.binary())],
+                                      ["doc_id", "cluster", "signature", "shingles"])
     return run
 
 
-def links(sets: list[np.ndarray], percent: int, first: np.ndarray, rest: bool = True) -> list[tuple[int, int]]:
+def least_agreement(percent: int) -> int:
+    """How many values the signatures of sets at the threshold share, but for one such pair in millions."""
+    share = percent / 100
+    return math.floor(len(_FACTORS) * share - 6 * math.sqrt(len(_FACTORS) * share * (1 - share)))
+
+
+def links(sets: list[np.ndarray], signatures: np.ndarray, percent: int, first: np.ndarray,
+          rest: bool = True) -> list[tuple[int, int]]:
     """Links that connect the sets whose similarity is at least ``percent`` in a hundred.
 
     The result leaves out links between sets that other links connect already.  Each set in
     ``first`` is compared with all others; with ``rest``, so is then each set outside the
     largest component.  Two sets that are never compared are then both in that component.
+    ``signatures`` has a row for each set; only sets whose rows agree enough are compared in full.
     """
     sizes = np.array([len(s) for s in sets])
-    owners = np.repeat(np.arange(len(sets)), sizes)
-    items = np.concatenate(sets)
-    order = np.argsort(items, kind="stable")
-    items, owners = items[order], owners[order]
+    columns, agreement = np.ascontiguousarray(signatures.T), least_agreement(percent)
     component = np.arange(len(sets))
     compared = np.zeros(len(sets), dtype=bool)
     found = []
 
     def compare(i: int) -> None:
         compared[i] = True
-        low, high = np.searchsorted(items, sets[i]), np.searchsorted(items, sets[i], side="right")
-        lengths = high - low
-        at = np.repeat(low - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        common = np.bincount(owners[at], minlength=len(sets))
-        for j in np.flatnonzero(100 * common >= percent * (sizes + sizes[i] - common)):
+        agreeing = (columns == columns[:, i, None]).sum(axis=0, dtype=np.uint8)
+        near = np.flatnonzero((agreeing >= agreement) & (component != component[i]))
+        if not len(near):
+            return
+        items = np.concatenate([sets[j] for j in near])
+        at = np.minimum(np.searchsorted(sets[i], items), len(sets[i]) - 1)
+        common = np.add.reduceat((sets[i][at] == items).astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+        for j in near[100 * common >= percent * (sizes[near] + sizes[i] - common)]:
             if component[i] != component[j]:
                 found.append((i, int(j)))
                 component[component == component[j]] = component[i]
@@ -130,7 +141,8 @@ def _block_links(percent: int, rest: bool):
         ids = block["doc_id"].to_numpy()
         # A group that fits in one block comes without pivots; its first documents serve as such.
         first = np.flatnonzero(block["probe"].to_numpy()) if not rest or block["probe"].any() else np.arange(min(PIVOTS, len(ids)))
-        found = links(sets, percent, first, rest)
+        signatures = np.frombuffer(b"".join(block["signature"]), np.uint8).reshape(len(ids), -1)
+        found = links(sets, signatures, percent, first, rest)
         return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
     return run
 
@@ -193,7 +205,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
     ``kept`` (true for that document). 
 
     Equal sets are merged first, so that thousands of copies cost one row.  The others meet if
-    they share a band of their signatures; the groups this forms are compared on their full sets.
+    they share a band of their signatures.  In the groups this forms, pairs whose whole signatures
+    agree enough are compared on their full sets.
     """
     sketches = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _sketches(shingle_words),
@@ -212,7 +225,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
     clusters = candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     # The clusters grow with the corpus, so they are never broadcast.
     members = saved(docs.select(F.col("doc_id").cast("long"), "text").join(clusters.hint("merge"), "doc_id").mapInArrow(
-        _shingle_sets(shingle_words), "doc_id long, cluster long, shingles binary"), "shingles")
+        _shingle_sets(shingle_words), "doc_id long, cluster long, signature binary, shingles binary"), "shingles")
     groups = connected_components(_linked(members, percent))
 
     classes = classes.select(*key, "class_id").join(groups, F.col("class_id") == F.col("node"), "left").select(

@@ -70,3 +70,13 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame(list(zip(order, order[1:])) + [(500, 501)], "a long, b long")
     found = dict(map(tuple, connected_components(edges).collect()))
     assert found == {i: 0 for i in range(200)} | {500: 500, 501: 500}
+
+
+def test_signatures_rule_out_half_alike_texts_only():
+    rng = np.random.default_rng(8)
+    template = rng.integers(1, 1 << 63, 200, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([template[:200 - new], rng.integers(1, 1 << 63, new, dtype=np.uint64)]))
+            for new in [60] * 300 + [10] * 30]
+    signatures = np.stack([nd._signature(s).astype(np.uint8) for s in sets])
+    found = nd.links(sets, signatures, 80, np.arange(4))
+    assert {i for pair in found for i in pair} == set(range(300, 330)) and len(found) == 29
