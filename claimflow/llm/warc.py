@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,9 +30,12 @@ SPLIT_BYTES = 32 << 20
 BATCH_BYTES, BATCH_ROWS = 8 << 20, 2000
 MANIFEST = "_archives.json"
 
-FIELDS = {"page_id": pa.int64(), "record_type": pa.string(), "target_uri": pa.string(), "payload_bytes": pa.int64(),
+#: Names of the archives that this module writes.
+OWN_NAME = re.compile(r"pages-[0-9a-f]{32}\.warc")
+
+FIELDS = {"page_id": pa.int64(), "record_id": pa.string(), "record_type": pa.string(), "target_uri": pa.string(), "payload_bytes": pa.int64(),
           "payload_digest": pa.string(), "refers_to": pa.int64(), "payload": pa.binary()}
-SCHEMA = "page_id long, record_type string, target_uri string, payload_bytes long, payload_digest string, " \
+SCHEMA = "page_id long, record_id string, record_type string, target_uri string, payload_bytes long, payload_digest string, " \
          "refers_to long, payload binary"
 
 
@@ -39,7 +44,8 @@ def _urn(page_id: int | None) -> str:
 
 
 def _page_id(urn: str | None) -> int | None:
-    return None if urn in (None, "<urn:page:none>") else int(urn[len("<urn:page:"):-1])
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+    return int(found[1]) if found else None
 
 
 def format_record(row: dict, date: str) -> bytes:
@@ -59,19 +65,80 @@ def format_record(row: dict, date: str) -> bytes:
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + body + b"\r\n\r\n"
 
 
+def _header_lines(file) -> dict[str, str]:
+    """Named fields up to a blank line, with lower-case names; an indented line goes on with the field before."""
+    fields, name = {}, ""
+    while line := file.readline().rstrip(b"\r\n").decode("utf-8", "replace"):
+        if line[0] in " \t" and name:
+            fields[name] += " " + line.strip()
+        else:
+            name, _, value = line.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
 def parse_header(file) -> tuple[dict, int] | None:
     """The header columns of the next record and the length of its body; None at the end."""
-    if not file.readline():
+    while (line := file.readline()) in (b"\r\n", b"\n"):
+        pass
+    if not line:
         return None
-    head = {}
-    while line := file.readline().rstrip(b"\r\n"):
-        name, _, value = line.decode().partition(": ")
-        head[name] = value
-    uri = head.get("WARC-Target-URI")
-    return {"page_id": _page_id(head["WARC-Record-ID"]), "record_type": head["WARC-Type"],
-            "target_uri": uri and uri.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%"),
-            "payload_bytes": int(head["WARC-Payload-Length"]), "refers_to": _page_id(head.get("WARC-Refers-To")),
-            "payload_digest": head["WARC-Payload-Digest"].removeprefix("sha256:")}, int(head["Content-Length"])
+    if not line.startswith(b"WARC/"):
+        raise ValueError(f"expected a WARC record, found {line[:40]!r}")
+    head = _header_lines(file)
+    uri, length, page_id = head.get("warc-target-uri"), int(head["content-length"]), _page_id(head.get("warc-record-id"))
+    if uri and "warc-payload-length" in head:
+        uri = uri.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
+    elif uri:
+        uri = uri.removeprefix("<").removesuffix(">")
+    kind = head["warc-type"].lower()
+    # Without a declared length, only a body that holds nothing but the payload tells it.
+    size = head.get("warc-payload-length", None if kind in ("response", "request", "revisit") else length)
+    digest = head.get("warc-payload-digest")
+    return {"page_id": page_id, "record_id": head.get("warc-record-id"), "record_type": kind, "target_uri": uri,
+            "payload_bytes": None if size is None else int(size), "refers_to": _page_id(head.get("warc-refers-to")),
+            "payload_digest": digest and digest.removeprefix("sha256:")}, length
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a body in HTTP's chunked form."""
+    file, parts = io.BytesIO(body), []
+    while size := int(file.readline().partition(b";")[0] or b"0", 16):
+        parts.append(file.read(size))
+        file.readline()
+    return b"".join(parts)
+
+
+def decode_payload(kind: str, body: bytes) -> bytes | None:
+    """What a record's body carries: for a web server's response, the content without HTTP's wrapping.
+
+    Content in an unknown or broken encoding comes as it is stored.  A revisit carries none.
+    """
+    if kind == "revisit":
+        return None
+    if kind != "response" or not body.startswith(b"HTTP/"):
+        return body
+    file = io.BytesIO(body)
+    file.readline()
+    head = _header_lines(file)
+    content = file.read()
+    try:
+        if head.get("transfer-encoding", "").lower() == "chunked":
+            content = _joined_chunks(content)
+    except ValueError:  # archivers often store the joined content under the old header
+        pass
+    try:
+        match head.get("content-encoding", "").lower():
+            case "gzip" | "x-gzip":
+                return gzip.decompress(content)
+            case "deflate":
+                # Some servers send the bare stream, without zlib's first two bytes.
+                bare = len(content) < 2 or content[0] & 15 != 8 or int.from_bytes(content[:2], "big") % 31
+                return zlib.decompress(content, -15 if bare else 15)
+    except (OSError, EOFError, zlib.error):
+        pass
+    return content
 
 
 @dataclass
@@ -84,9 +151,11 @@ class Archive(WriterCommitMessage):
 
 @dataclass
 class Split(InputPartition):
+    """A part of an archive, or all of it if there is no end."""
+
     name: str
-    start: int
-    end: int
+    start: int = 0
+    end: int | None = None
 
 
 class WarcWriter(DataSourceArrowWriter):
@@ -134,30 +203,51 @@ class WarcReader(DataSourceReader):
                 yield item
 
     def partitions(self) -> list[Split]:
+        """Parts of the archives that the manifest lists; without one, every archive in the folder as a whole."""
         store, folder = fs.FileSystem.from_uri(self.path)
-        with store.open_input_stream(f"{folder}/{MANIFEST}") as file:
-            archives = json.loads(file.read())
-        return [Split(name, a, b) for name, splits in archives.items() for a, b in zip(splits, splits[1:])]
+        if store.get_file_info(folder).type == fs.FileType.File:
+            return [Split(folder)]
+        manifest = f"{folder}/{MANIFEST}"
+        if store.get_file_info(manifest).type == fs.FileType.File:
+            with store.open_input_stream(manifest) as file:
+                archives = json.loads(file.read())
+            return [Split(f"{folder}/{name}", a, b) for name, splits in archives.items() for a, b in zip(splits, splits[1:])]
+        found = [item for item in store.get_file_info(fs.FileSelector(folder, recursive=True))
+                 if item.type == fs.FileType.File and item.base_name.lower().endswith((".warc", ".warc.gz"))]
+        if any(OWN_NAME.fullmatch(item.base_name) for item in found):
+            raise ValueError(f"{self.path} holds archives of a write that did not finish, or lacks its {MANIFEST}")
+        if not found:
+            raise FileNotFoundError(f"no web archives in {self.path}")
+        return [Split(item.path) for item in found]
 
     def read(self, split: Split) -> Iterator[pa.RecordBatch]:
-        store, folder = fs.FileSystem.from_uri(self.path)
+        store, _ = fs.FileSystem.from_uri(self.path)
+        with store.open_input_file(split.name) as raw:
+            if split.end is not None:
+                raw.seek(split.start)
+                yield from self._records(io.BytesIO(raw.read(split.end - split.start)))
+            elif split.name.lower().endswith(".gz"):
+                yield from self._records(gzip.GzipFile(fileobj=raw))
+            else:
+                yield from self._records(io.BufferedReader(raw, 1 << 20))
+
+    def _records(self, file) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        with store.open_input_file(f"{folder}/{split.name}") as raw:
-            raw.seek(split.start)
-            file = io.BytesIO(raw.read(split.end - split.start))
-            while found := parse_header(file):
-                row, length = found
-                if all(row[name] in values for name, values in self.wanted):
-                    row["payload"] = None
-                    if self.payload and row["record_type"] == "response":
-                        row["payload"] = zlib.decompress(file.read(length).partition(b"\r\n\r\n")[2])
-                        length = 0
-                    rows.append(row)
-                    size += len(row["payload"] or b"")
-                file.seek(file.tell() + length + 4)
-                if size >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
-                    yield self._batch(rows)
-                    rows, size = [], 0
+        while found := parse_header(file):
+            row, length = found
+            if all(row[name] in values for name, values in self.wanted):
+                row["payload"] = None
+                if self.payload:
+                    body = file.read(length)
+                    if len(body) < length:
+                        raise EOFError(f"record {row['record_id']} is cut short")
+                    row["payload"], length = decode_payload(row["record_type"], body), 0
+                rows.append(row)
+                size += len(row["payload"] or b"")
+            file.seek(length, io.SEEK_CUR)
+            if size >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
+                yield self._batch(rows)
+                rows, size = [], 0
         if rows:
             yield self._batch(rows)
 
@@ -166,7 +256,12 @@ class WarcReader(DataSourceReader):
 
 
 class WarcSource(DataSource):
-    """Format ``warc``: ``path`` is a folder; with ``payload`` false, payloads are not decoded."""
+    """Format ``warc``: ``path`` is a folder or an archive; with ``payload`` false, payloads are not decoded.
+
+    Archives of other programs, plain or compressed record by record, are read too, one task for
+    each file.  Their records have a ``record_id`` but no ``page_id``; ``payload_bytes`` is null
+    where only the payload itself would tell it, and digests other than SHA-256 keep their prefix.
+    """
 
     @classmethod
     def name(cls) -> str:
