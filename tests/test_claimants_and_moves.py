@@ -38,6 +38,15 @@ def test_similar_claimants_equal_those_of_all_pairs(spark):
         assert len(found) == len(expected) and set(found) == expected
 
 
+def test_similar_claimants_are_made_by_all_tasks(spark):
+    """Made-up register: few bytes of names, many pairs of ids."""
+    register = spark.range(300).selectExpr("id AS claimant_id", "concat('Clinic ', id % 2) AS claimant_name")
+    found = claimants.similar_claimants(register)
+    assert found.where("distance = 0").count() == 2 * 150 * 149 // 2 and found.count() == 300 * 299 // 2
+    sizes = found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_key_sets_keep_repeats(spark):
     schema = "claim_no long, claim_year int, account_no int"
     a = spark.createDataFrame([(1, 2024, 1), (1, 2024, 1), (2, 2024, 1), (None, 2024, 1)], schema)
